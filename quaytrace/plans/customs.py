@@ -29,6 +29,7 @@ from quaytrace.functions import (
 from quaytrace.operators.decode import DECLARATION_SCHEMA, RECEIPT_SCHEMA, parse_object
 from quaytrace.operators.dimensions import with_vessel_by_imo
 from quaytrace.operators.relation import fan_out_to_bills
+from quaytrace.operators.upkeep import RELATION_COLUMNS, apply_relation_changes
 from quaytrace.plans.common import (
     bill_numbers,
     fact_rule,
@@ -51,13 +52,14 @@ _ENV = ["msgId", "bizId", "bizUniqueId", "ingest_ts"]
 
 def receipts(t: Tables, answered: Sequence[str]) -> DataFrame:
     """Decoded receipts answering the given message types (one row per message)."""
-    parsed = parse_object(messages(t.port_messages, ["MT9999"]), RECEIPT_SCHEMA)
+    parsed = t.staged("decoded:MT9999", lambda: parse_object(messages(t.port_messages, ["MT9999"]), RECEIPT_SCHEMA))
     return parsed.where(F.col("p.Head.MessageType").isin(list(answered)))
 
 
 def declarations(t: Tables, biz_ids: Sequence[str]) -> DataFrame:
     """Decoded customs declarations of the given types (one row per message)."""
-    return parse_object(messages(t.port_messages, list(biz_ids)), DECLARATION_SCHEMA)
+    key = "decoded:" + ",".join(sorted(biz_ids))
+    return t.staged(key, lambda: parse_object(messages(t.port_messages, list(biz_ids)), DECLARATION_SCHEMA))
 
 
 def _receipt_head(prefix: str = "p") -> list:
@@ -106,6 +108,7 @@ def _decl_head(prefix: str = "p") -> list:
         clean_id(F.col(f"{v}.Name")).alias("VSL_NAME"),
         F.col(f"{v}.CompletedDateTime").alias("completed_raw"),
         F.col(f"{prefix}.Declaration.UnloadingLocation.ArrivalDate").alias("arrival_raw"),
+        F.col(f"{prefix}.ExtraInfo.sender").alias("sender"),
     ]
 
 
@@ -534,3 +537,55 @@ def mt6102_bill_status(spark: SparkSession, base: str) -> DataFrame:
     """Latest distribution-receipt milestone of every master bill (stage D6a.5)."""
     t = Tables(spark, base)
     return merged(t.bill_status, mt6102_bill_events(t), "bill", ["D6a.5"])
+
+
+# --------------------------------------------------------------------------- relation upkeep
+
+def mt1101_relation_changes(t: Tables) -> DataFrame:
+    """Relation changes from MT1101 declarations joined to their receipts.
+
+    One row per declared bill and container; a consignment without a
+    container array is bulk cargo (container ``'N/A'``, ``BULK_FLAG '1'``),
+    an empty array gives nothing. The declaration's function code decides
+    the change: ``9`` upserts, ``0`` and ``5`` upsert real containers only,
+    ``3`` deletes (a bulk row deletes the whole bill), others are ignored.
+    The verdict itself is not tested.
+    """
+    d = declaration_bills(declarations(t, ["MT1101"]))
+    r = receipt_bills(receipts(t, ["MT1101"]))
+    j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "master"])
+    bulk = F.col("containers").isNull()
+    boxes = F.when(bulk, F.array(F.lit(None).cast("struct<EquipmentIdentification: struct<ID: string>>"))).otherwise(
+        F.col("containers"))
+    j = j.select("*", F.posexplode(boxes).alias("ctnr_pos", "e"))
+    j = with_vessel_by_imo(j, t.dims)
+    bl, master = bill_numbers(F.col("master"), F.col("house"))
+    fc = F.col("decl_function_code")
+    kind = (
+        F.when(fc == "9", F.lit("upsert"))
+        .when(fc.isin("0", "5") & ~bulk, F.lit("upsert"))
+        .when((fc == "3") & ~bulk, F.lit("delete"))
+        .when((fc == "3") & bulk, F.lit("bill_delete"))
+    )
+    x = j.select(
+        "VSL_IMO_NO", "VSL_NAME", "VOYAGE", "ACCURATE_IMONO", "ACCURATE_VSLNAME",
+        bl.alias("BL_NO"), master.alias("MASTER_BL_NO"),
+        F.when(bulk, F.lit("N/A")).otherwise(clean_id("e.EquipmentIdentification.ID")).alias("CTNR_NO"),
+        F.lit("I").alias("I_E_MARK"), F.col("message_id_raw").alias("MESSAGE_ID"), F.col("sender").alias("SENDER_CODE"),
+        F.when(bulk, F.lit("1")).otherwise(F.lit("0")).alias("BULK_FLAG"),
+        F.col("r_send_time").alias("RSP_CREATE_TIME"), F.lit(None).cast("timestamp_ntz").alias("LASTUPDATEDDT"),
+        flag_deleted(fc).alias("ISDELETED"),
+        kind.alias("kind"),
+        F.greatest("ingest_ts", "r_ingest_ts").alias("_arrival"),
+        F.format_string("%s|%s|%08d|%08d|%08d", F.col("r_msgId"), F.col("msgId"), F.col("r_item_pos"),
+                        F.col("cons_pos"), F.coalesce(F.col("ctnr_pos"), F.lit(0))).alias("_seq"),
+    ).where(F.col("kind").isNotNull())
+    bill_wide = x.where(F.col("kind") == "bill_delete")
+    # A whole-bill delete also inserts a deleted bulk row when the bill has none.
+    return x.unionByName(bill_wide.withColumn("kind", F.lit("delete")))
+
+
+def mt1101_relation_upkeep(spark: SparkSession, base: str) -> DataFrame:
+    """The bill-container relation table after applying MT1101 manifest changes."""
+    t = Tables(spark, base)
+    return apply_relation_changes(t.cargo_relation, mt1101_relation_changes(t)).select(*RELATION_COLUMNS)

@@ -46,7 +46,7 @@ _ENV = ["msgId", "bizId", "bizUniqueId", "ingest_ts"]
 
 
 def _documents(t: Tables, biz_id: str, schema: str) -> DataFrame:
-    env = parse_array(messages(t.port_messages, [biz_id]), schema)
+    env = t.staged("decoded:" + biz_id, lambda: parse_array(messages(t.port_messages, [biz_id]), schema))
     return env.select(*_ENV, F.posexplode("p").alias("doc_pos", "doc"))
 
 
@@ -327,7 +327,7 @@ def vgm_bill_status(spark: SparkSession, base: str) -> DataFrame:
 # --------------------------------------------------------------------------- ECL300
 
 def liftoff_rows(t: Tables) -> DataFrame:
-    env = parse_object(messages(t.port_messages, ["ECL300"]), ECL300_SCHEMA)
+    env = t.staged("decoded:ECL300", lambda: parse_object(messages(t.port_messages, ["ECL300"]), ECL300_SCHEMA))
     d = env.select(*_ENV, F.posexplode("p.DataInfo.DockInfoList").alias("item_pos", "i"))
     k = "i.DockInfo"
     d = d.select(

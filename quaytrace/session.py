@@ -32,6 +32,9 @@ def build_session(
     if master:
         builder = builder.master(master)
     settings = dict(SESSION_DEFAULTS)
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task; give it room for wide plans.
+        settings["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
@@ -53,10 +56,22 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return value or None
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder; set ``fallback`` only when none is configured."""
+def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
+    """The checkpoint folder for reliable ``checkpoint()`` calls.
+
+    The cluster's ``spark.checkpoint.dir`` is used when set. Otherwise
+    ``fallback`` is used if given; a local-mode session without either gets a
+    fresh temporary folder, and a cluster session without either is an error,
+    since a machine-local folder would not survive the loss of an executor.
+    """
     root = checkpoint_root(spark)
     if root is None:
+        if fallback is None:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a shared folder for this job")
+            import tempfile
+
+            fallback = tempfile.mkdtemp(prefix="quaytrace-checkpoints-")
         root = fallback
         if "://" not in root:
             os.makedirs(root, exist_ok=True)

@@ -27,11 +27,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy handles on the tables of one deployment folder."""
+    """Lazy handles on the tables of one deployment folder.
 
-    def __init__(self, spark: SparkSession, base: str):
+    With ``staging`` on, intermediate results shared by many jobs (decoded
+    payload families, dimensions, per-job events) are materialised once with
+    a reliable ``checkpoint()`` into the session's checkpoint folder. That cuts
+    their lineage, so a fan-in over dozens of jobs plans and runs as many
+    small stages instead of one enormous plan that decodes the same topic
+    again for every job.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, staging: bool = False):
         self.spark = spark
         self.base = base
+        self.staging = staging
+        self._staged: dict[str, DataFrame] = {}
+
+    def staged(self, key: str, build) -> DataFrame:
+        """``build()``, materialised once per key when staging is on."""
+        if not self.staging:
+            return build()
+        if key not in self._staged:
+            self._staged[key] = build().checkpoint(eager=True)
+        return self._staged[key]
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.base, name)
@@ -70,6 +88,11 @@ class Tables:
 
     @cached_property
     def dims(self):
-        from quaytrace.operators.dimensions import load_dimensions
-
-        return load_dimensions(self.dim_entries)
+        from quaytrace.operators.dimensions import Dimensions, load_dimensions
+
+        d = load_dimensions(self.dim_entries)
+        if not self.staging:
+            return d
+        return Dimensions(*[self.staged(f"dim:{n}", lambda f=f: f) for n, f in
+                            (("ship", d.ship), ("stage_nc", d.stage_by_no_code), ("stage_n", d.stage_by_no),
+                             ("codes", d.codes))])
