@@ -221,10 +221,24 @@ def mt6102_bill_events(t: Tables) -> DataFrame:
 
 # --------------------------------------------------------------------------- correlated jobs
 
-def _joined(decl: DataFrame, rcpt: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Declaration rows joined to receipt rows on equal keys; the receipt's columns win on clashes."""
+def _joined(decl: DataFrame, rcpt: DataFrame, keys: Sequence[str], within_minutes: int | None = None) -> DataFrame:
+    """Declaration rows joined to receipt rows on equal keys (receipt columns prefixed ``r_``).
+
+    With ``within_minutes`` the two must also have arrived within that many
+    minutes of each other, the batch form of a join whose idle state expires.
+    """
     r = rcpt.select(*keys, *[F.col(c).alias(f"r_{c}") for c in rcpt.columns if c not in keys])
-    return decl.join(r, list(keys), "inner")
+    if within_minutes is None:
+        return decl.join(r, list(keys), "inner")
+    d = decl.alias("d")
+    cond = [F.col(f"d.{k}") == r[k] for k in keys]
+    bound = F.expr(f"INTERVAL {within_minutes} MINUTES")
+    cond += [F.col("r_ingest_ts") >= F.col("d.ingest_ts") - bound, F.col("r_ingest_ts") <= F.col("d.ingest_ts") + bound]
+    on = cond[0]
+    for c in cond[1:]:
+        on = on & c
+    j = d.join(r, on, "inner")
+    return j.select("d.*", *[F.col(f"r_{c}") for c in rcpt.columns if c not in keys])
 
 
 def _receipt_trace(df: DataFrame, *positions: str) -> DataFrame:
@@ -241,14 +255,14 @@ def _joined_receipt_rule(df: DataFrame, strict: bool) -> DataFrame:
     return out
 
 
-def mt1101_container_events(t: Tables) -> DataFrame:
+def mt1101_container_events(t: Tables, within_minutes: int | None = None) -> DataFrame:
     """Declared containers of MT1101 consignments without a house bill, with the bill's verdict."""
     d = declaration_bills(declarations(t, ["MT1101"]))
     d = d.where(d.house == "N/A")
     d = d.select("*", F.posexplode("containers").alias("ctnr_pos", "e")).withColumn(
         "CTNR_NO", clean_id("e.EquipmentIdentification.ID"))
     r = receipt_bills(receipts(t, ["MT1101"]))
-    j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "master"])
+    j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "master"], within_minutes)
     j = with_vessel_by_imo(j, t.dims)
     j = stage(_joined_receipt_rule(j, strict=False), "D6.1", "I_cusDecl_mt1101", "I")
     return finish(_receipt_trace(j, "r_item_pos", "cons_pos", "ctnr_pos"), t.dims, ACK_DICTIONARY, "ctnr")
@@ -589,3 +603,18 @@ def mt1101_relation_upkeep(spark: SparkSession, base: str) -> DataFrame:
     """The bill-container relation table after applying MT1101 manifest changes."""
     t = Tables(spark, base)
     return apply_relation_changes(t.cargo_relation, mt1101_relation_changes(t)).select(*RELATION_COLUMNS)
+
+
+def join_with_state_retention(spark: SparkSession, base: str, retention_minutes: int = 10) -> DataFrame:
+    """MT1101 declared containers joined to their receipts only when the two arrived within
+    ``retention_minutes`` of each other (rows before merging).
+
+    This is what a stream-stream join keeps when its idle state expires after
+    the retention: bounded state, at the cost of receipts that come later.
+    The streaming form is ``streaming.joins.retained_declaration_receipts``.
+    """
+    from quaytrace.operators.merge import TRACE_COLUMNS
+    from quaytrace.plans.common import CTNR_COLUMNS
+
+    t = Tables(spark, base)
+    return mt1101_container_events(t, within_minutes=retention_minutes).drop(*TRACE_COLUMNS).select(*CTNR_COLUMNS)
