@@ -15,9 +15,10 @@ whose state lives in the same checkpoint. Each micro-batch then, inside
    current ones (a semi join reads just the touched keys);
 4. writes the push messages of all events, gated by current subscriptions.
 
-Every write is keyed by the batch id and overwrites on replay, so a batch
-that is retried after an executor or driver failure stores nothing twice;
-pushes are at least once.
+Every write is keyed by the batch id and overwrites on replay, and a batch
+reads only the state its predecessors left, so a batch that is retried after
+an executor or driver failure recomputes exactly what it wrote before and
+stores nothing twice; pushes are at least once.
 """
 
 from __future__ import annotations
@@ -108,11 +109,12 @@ class MilestoneStream:
         batch = batch.select(*ENVELOPE_COLUMNS).withColumn("join_key", self._join_key()).persist()
         batch.withColumn("topic", F.lit(self.cfg.topic)).withColumn("ingest_date", F.to_date("ingest_ts")).write.mode(
             "overwrite").partitionBy("topic", "ingest_date").parquet(f"{self.landed_path}/batch={batch_id}")
-        history = self.spark.read.parquet(self.landed_path).where(F.col("topic") == self.cfg.topic)
+        history = self.spark.read.parquet(self.landed_path).where(
+            (F.col("topic") == self.cfg.topic) & (F.col("batch") <= batch_id))
         touched = batch.select("join_key").where(F.col("join_key").isNotNull()).distinct()
         related = history.join(touched, "join_key", "left_semi")
-        stored_bill = self.status["bill"].current()
-        stored_ctnr = self.status["ctnr"].current()
+        stored_bill = self.status["bill"].current(before_batch=batch_id)
+        stored_ctnr = self.status["ctnr"].current(before_batch=batch_id)
         one_batch = self._tables_for(batch, stored_bill, stored_ctnr)
         with_history = self._tables_for(related, stored_bill, stored_ctnr)
         pushes: list[DataFrame] = []

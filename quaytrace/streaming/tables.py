@@ -50,10 +50,16 @@ class StatusTable:
             return self._base.select(*self.columns)
         return self.spark.read.parquet(f"{self.root}/base").select(*self.columns)
 
-    def current(self) -> DataFrame:
-        """The table as it stands: one row per key."""
+    def current(self, before_batch: int | None = None) -> DataFrame:
+        """The table as it stands: one row per key.
+
+        With ``before_batch`` only deltas of earlier batches count: the state a
+        (re)processed batch must merge into.
+        """
         rows = self.base().withColumn("_batch", F.lit(-1).cast("long"))
         deltas = self._deltas()
+        if deltas is not None and before_batch is not None:
+            deltas = deltas.where(F.col("_batch") < before_batch)
         if deltas is None:
             return rows.drop("_batch")
         w = Window.partitionBy(*self._partition()).orderBy(F.col("BIZ_TIME").desc_nulls_last(), F.col("_batch").desc())
