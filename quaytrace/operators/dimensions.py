@@ -145,6 +145,24 @@ def with_stage_name(df: DataFrame, dims: Dimensions) -> DataFrame:
     )
 
 
+def stage_name_of(dims: Dimensions, stage_no: str, stage_code: str) -> Column:
+    """Name of a constant stage as a scalar subquery (``'N/A'`` on a miss).
+
+    For a job whose stage is a constant, a lookup join would have its keys
+    folded into a filter and turn into a nested-loop join; a one-row scalar
+    subquery needs no join at all.
+    """
+    hit = dims.stage_by_no_code.where(
+        (F.col("stage_no") == stage_no) & (F.col("stage_code_uc") == stage_code.upper()))
+    return hit.select(F.coalesce(F.max("stage_name"), F.lit(MISSING))).scalar()
+
+
+def status_name_of(dims: Dimensions, dictionary: str, code: str) -> Column:
+    """Name of a constant status code in a dictionary, as a scalar subquery (``'N/A'`` on a miss)."""
+    hit = dims.codes.where((F.col("dictionary") == dictionary) & (F.col("type_code") == code))
+    return hit.select(F.coalesce(F.max("type_name"), F.lit(MISSING))).scalar()
+
+
 def with_stage_by_number(df: DataFrame, dims: Dimensions) -> DataFrame:
     """Add ``BIZ_STAGE_CODE`` and ``BIZ_STAGE_NAME`` by stage number alone."""
     stage = dims.stage_by_no.select(

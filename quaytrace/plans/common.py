@@ -8,7 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quaytrace.functions import clean_id, default_missing, flag_deleted, flag_effective, trace_id
-from quaytrace.operators.dimensions import Dimensions, with_stage_name, with_status_name
+from quaytrace.operators.dimensions import (
+    Dimensions,
+    stage_name_of,
+    status_name_of,
+    with_stage_name,
+    with_status_name,
+)
 from quaytrace.operators.merge import TRACE_COLUMNS, merge_if_newer
 from quaytrace.sources.tables import Tables
 
@@ -55,11 +61,17 @@ def with_envelope_trace(df: DataFrame, *positions: str | Column) -> DataFrame:
     )
 
 
-def stage(df: DataFrame, stage_no: str | Column, stage_code: str | Column, ie_mark: str | Column | None = None) -> DataFrame:
-    """Set the stage number, code and direction mark (the code's first letter by default)."""
+def stage(df: DataFrame, stage_no: str | Column, stage_code: str | Column, ie_mark: str | Column | None = None,
+          dims: Dimensions | None = None) -> DataFrame:
+    """Set the stage number, code and direction mark (the code's first letter by default).
+
+    With ``dims`` and a constant stage, the stage name is resolved here once.
+    """
     no = F.lit(stage_no) if isinstance(stage_no, str) else stage_no
     code = F.lit(stage_code) if isinstance(stage_code, str) else stage_code
     out = df.withColumn("BIZ_STAGE_NO", no).withColumn("BIZ_STAGE_CODE", code)
+    if dims is not None and isinstance(stage_no, str) and isinstance(stage_code, str):
+        out = out.withColumn("BIZ_STAGE_NAME", stage_name_of(dims, stage_no, stage_code))
     if ie_mark is None:
         mark = F.substring(F.col("BIZ_STAGE_CODE"), 1, 1)
     else:
@@ -87,8 +99,14 @@ def receipt_rule(df: DataFrame, code: str = "code", text: str = "text", function
 
 
 def fact_rule(df: DataFrame, time: Column, code: str | Column = "1", desc: str | Column = "N/A",
-              deleted: Column | None = None) -> DataFrame:
-    """Status columns of a fact reported by a terminal or a database: status ``'1'``, effective."""
+              deleted: Column | None = None, dims: Dimensions | None = None,
+              dictionary: str | None = None) -> DataFrame:
+    """Status columns of a fact reported by a terminal or a database: status ``'1'``, effective.
+
+    With ``dims`` and a constant code and dictionary, the status name is resolved here once.
+    """
+    if dims is not None and dictionary is not None and isinstance(code, str):
+        df = df.withColumn("BIZ_STATUS", status_name_of(dims, dictionary, code))
     return (
         df.withColumn("BIZ_TIME", time)
         .withColumn("BIZ_STATUS_CODE", F.lit(code) if isinstance(code, str) else code)
@@ -101,8 +119,8 @@ def fact_rule(df: DataFrame, time: Column, code: str | Column = "1", desc: str |
 def finish(df: DataFrame, dims: Dimensions, dictionary: str | Column | None, grain: str,
            stage_name: bool = True) -> DataFrame:
     """Look up stage and status names and keep the table's columns plus the trace."""
-    out = with_stage_name(df, dims) if stage_name else df
-    if dictionary is not None:
+    out = with_stage_name(df, dims) if stage_name and "BIZ_STAGE_NAME" not in df.columns else df
+    if dictionary is not None and "BIZ_STATUS" not in out.columns:
         out = with_status_name(out, dims, dictionary)
     return out.select(*columns_for(grain), *TRACE_COLUMNS)
 

@@ -140,7 +140,7 @@ def _receipt_events(rows: DataFrame, t: Tables, grain: str, stage_no: str, stage
     out = with_vessel_by_imo(rows, t.dims)
     if name_from_dimension:
         out = out.withColumn("VSL_NAME", F.col("ACCURATE_VSLNAME"))
-    out = stage(receipt_rule(out), stage_no, stage_code)
+    out = stage(receipt_rule(out), stage_no, stage_code, dims=t.dims)
     return finish(with_envelope_trace(out, "item_pos"), t.dims, ACK_DICTIONARY, grain)
 
 
@@ -264,7 +264,7 @@ def mt1101_container_events(t: Tables, within_minutes: int | None = None) -> Dat
     r = receipt_bills(receipts(t, ["MT1101"]))
     j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "master"], within_minutes)
     j = with_vessel_by_imo(j, t.dims)
-    j = stage(_joined_receipt_rule(j, strict=False), "D6.1", "I_cusDecl_mt1101", "I")
+    j = stage(_joined_receipt_rule(j, strict=False), "D6.1", "I_cusDecl_mt1101", "I", dims=t.dims)
     return finish(_receipt_trace(j, "r_item_pos", "cons_pos", "ctnr_pos"), t.dims, ACK_DICTIONARY, "ctnr")
 
 
@@ -275,7 +275,7 @@ def mt2101_joined(t: Tables) -> DataFrame:
     r = receipt_bills(receipts(t, ["MT2101"]))
     j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "master", "house"])
     j = with_vessel_by_imo(j, t.dims)
-    return stage(_joined_receipt_rule(j, strict=True), "C7.1", "E_cusDecl_mt2101", "E")
+    return stage(_joined_receipt_rule(j, strict=True), "C7.1", "E_cusDecl_mt2101", "E", dims=t.dims)
 
 
 def mt2101_bill_events(t: Tables) -> DataFrame:
@@ -299,7 +299,7 @@ def mt3101_bill_events(t: Tables) -> DataFrame:
     j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "master", "house"])
     j = with_vessel_by_imo(j, t.dims, name_fallback="VSL_NAME")
     j = j.withColumn("BL_NO", F.col("master")).withColumn("MASTER_BL_NO", F.lit("N/A"))
-    j = stage(_joined_receipt_rule(j, strict=True), "C6.11", "E_cusDecl_mt3101", "E")
+    j = stage(_joined_receipt_rule(j, strict=True), "C6.11", "E_cusDecl_mt3101", "E", dims=t.dims)
     return finish(_receipt_trace(j, "r_item_pos", "cons_pos"), t.dims, ACK_DICTIONARY, "bill")
 
 
@@ -309,7 +309,7 @@ def mt3101_container_events(t: Tables) -> DataFrame:
     r = receipt_containers(receipts(t, ["MT3101"]))
     j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "CTNR_NO"])
     j = with_vessel_by_imo(j, t.dims, name_fallback="VSL_NAME")
-    j = stage(_joined_receipt_rule(j, strict=True), "C6.11", "E_cusDecl_mt3101", "E")
+    j = stage(_joined_receipt_rule(j, strict=True), "C6.11", "E_cusDecl_mt3101", "E", dims=t.dims)
     return finish(_receipt_trace(j, "r_item_pos", "ctnr_pos"), t.dims, ACK_DICTIONARY, "ctnr")
 
 
@@ -330,8 +330,9 @@ def mt3101_bulk_gate_in_events(t: Tables) -> DataFrame:
     x = with_vessel_by_imo(x, t.dims, name_fallback="VSL_NAME")
     bl, master = bill_numbers(F.col("master"), F.col("house"))
     x = x.withColumn("BL_NO", bl).withColumn("MASTER_BL_NO", master)
-    x = fact_rule(x, F.col("time"), deleted=flag_deleted("decl_function_code"))
-    x = stage(x, "C6.1s", "E_portIn_costrpBulk", "E")
+    x = fact_rule(x, F.col("time"), deleted=flag_deleted("decl_function_code"), dims=t.dims,
+                  dictionary="port_in_status")
+    x = stage(x, "C6.1s", "E_portIn_costrpBulk", "E", dims=t.dims)
     return finish(with_envelope_trace(x, "cons_pos"), t.dims, "port_in_status", "bill")
 
 
@@ -340,8 +341,9 @@ def mt3102_arrival_container_events(t: Tables) -> DataFrame:
     d = declaration_containers(declarations(t, ["MT3102"]))
     d = d.where(F.col("message_id_raw").startswith("D"))
     d = with_vessel_by_imo(d, t.dims, name_fallback="VSL_NAME")
-    d = fact_rule(d, midnight_of_date8("arrival_raw"), deleted=flag_deleted("decl_function_code"))
-    d = stage(d, "D8.1a", "I_ctnrDeconsolidation_mt3102subarv", "I")
+    d = fact_rule(d, midnight_of_date8("arrival_raw"), deleted=flag_deleted("decl_function_code"), dims=t.dims,
+                  dictionary="arrival_status")
+    d = stage(d, "D8.1a", "I_ctnrDeconsolidation_mt3102subarv", "I", dims=t.dims)
     return finish(with_envelope_trace(d, "ctnr_pos"), t.dims, "arrival_status", "ctnr")
 
 
@@ -352,8 +354,9 @@ def mt5101_bulk_discharge_events(t: Tables) -> DataFrame:
     j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE"])
     j = with_vessel_by_imo(j, t.dims, name_fallback="VSL_NAME")
     j = j.withColumn("BL_NO", F.col("r_master")).withColumn("MASTER_BL_NO", F.lit("N/A"))
-    j = fact_rule(j, parse_tenths15("completed_raw"), desc=default_missing("r_text"))
-    j = stage(j, "D3.3s", "I_vslUnloading_coarriBulk", "I")
+    j = fact_rule(j, parse_tenths15("completed_raw"), desc=default_missing("r_text"), dims=t.dims,
+                  dictionary="discharge_status")
+    j = stage(j, "D3.3s", "I_vslUnloading_coarriBulk", "I", dims=t.dims)
     return finish(_receipt_trace(j, "r_item_pos"), t.dims, "discharge_status", "bill")
 
 
@@ -379,8 +382,9 @@ def mt5102_bulk_load_events(t: Tables) -> DataFrame:
     j = d.join(first, ["message_id", "VSL_IMO_NO", "VOYAGE"], "inner")
     j = with_vessel_by_imo(j, t.dims, name_fallback="VSL_NAME")
     j = j.withColumn("BL_NO", F.col("master")).withColumn("MASTER_BL_NO", F.lit("N/A"))
-    j = fact_rule(j, parse_tenths_else_first14("completed_raw"), desc=default_missing("r_text"))
-    j = stage(j, "C8.4s", "E_vslLoading_coarriBulk", "E")
+    j = fact_rule(j, parse_tenths_else_first14("completed_raw"), desc=default_missing("r_text"), dims=t.dims,
+                  dictionary="load_status")
+    j = stage(j, "C8.4s", "E_vslLoading_coarriBulk", "E", dims=t.dims)
     return finish(_receipt_trace(j, "r_item_pos", "cons_pos"), t.dims, "load_status", "bill")
 
 
@@ -507,13 +511,14 @@ def mt5101_house_bill(spark: SparkSession, base: str) -> DataFrame:
 
 def mt5101_house_bill_from_container_events(t: Tables) -> DataFrame:
     """Import-tally container milestones copied to linked house bills under the dispatch stage."""
-    from quaytrace.operators.dimensions import with_stage_name
+    from quaytrace.operators.dimensions import stage_name_of
 
     bills = fan_out_to_bills(mt5101_container_events(t), t.cargo_relation, scope="house")
-    bills = bills.withColumn("BIZ_STAGE_NO", F.lit("D3.3h")).withColumn(
-        "BIZ_STAGE_CODE", F.lit("I_ctnrDeconsolidation_mt5101")).drop("BIZ_STAGE_NAME")
-    bills = with_stage_name(bills, t.dims)
-    return bills
+    return (
+        bills.withColumn("BIZ_STAGE_NO", F.lit("D3.3h"))
+        .withColumn("BIZ_STAGE_CODE", F.lit("I_ctnrDeconsolidation_mt5101"))
+        .withColumn("BIZ_STAGE_NAME", stage_name_of(t.dims, "D3.3h", "I_ctnrDeconsolidation_mt5101"))
+    )
 
 
 def mt5101_house_bill_from_container(spark: SparkSession, base: str) -> DataFrame:

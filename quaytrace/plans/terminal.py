@@ -200,8 +200,8 @@ def costco_container_rows(t: Tables) -> DataFrame:
     raw = F.when(packing.isNull() | (packing == ""), F.col("file_time")).otherwise(packing)
     c = c.withColumn("CTNR_NO", clean_id("c.ContainerNo"))
     c = with_vessel_by_imo(c, t.dims, name_fallback="VSL_NAME")
-    c = fact_rule(c, parse_compact_minutes(F.substring(raw, 1, 12)))
-    return stage(c, "C5.2", "E_packing_costco", "E")
+    c = fact_rule(c, parse_compact_minutes(F.substring(raw, 1, 12)), dims=t.dims, dictionary="load_status")
+    return stage(c, "C5.2", "E_packing_costco", "E", dims=t.dims)
 
 
 def costco_container_events(t: Tables) -> DataFrame:
@@ -245,8 +245,9 @@ def costrp_container_rows(t: Tables) -> DataFrame:
     c = c.withColumn("CTNR_NO", clean_id("c.ContainerNo"))
     c = with_vessel_by_imo(c, t.dims, name_fallback="VSL_NAME")
     c = fact_rule(c, parse_compact_minutes("c.InPortInfo.TimeOfPort_In"),
-                  deleted=flag_deleted("file_function", deleted_code="6"))
-    return stage(c, "C6.1", "E_portIn_costrp", F.col("ie_mark"))
+                  deleted=flag_deleted("file_function", deleted_code="6"), dims=t.dims,
+                  dictionary="port_in_status")
+    return stage(c, "C6.1", "E_portIn_costrp", F.col("ie_mark"), dims=t.dims)
 
 
 def costrp_container_events(t: Tables) -> DataFrame:
@@ -272,13 +273,10 @@ def costrp_bill_view(spark: SparkSession, base: str) -> DataFrame:
 
     The bill number is ``'N/A'``; the master bill and container identify the row.
     """
-    from quaytrace.operators.dimensions import with_stage_name, with_status_name
-
     t = Tables(spark, base)
     c = costrp_container_rows(t)
     b = c.select("*", F.posexplode("c.BlNo").alias("bl_pos", "b"))
     b = b.withColumn("BL_NO", F.lit("N/A")).withColumn("MASTER_BL_NO", clean_id("b.Master_BL_No"))
-    b = with_status_name(with_stage_name(b, t.dims), t.dims, "port_in_status")
     return b.select(*COSTRP_VIEW_COLUMNS)
 
 
@@ -306,8 +304,8 @@ def vgm_container_events(t: Tables) -> DataFrame:
     raw = F.when(vgm.isNull() | (vgm == ""), F.col("file_time")).otherwise(vgm)
     c = c.withColumn("CTNR_NO", clean_id("c.CtnrNo"))
     c = with_imo_from_relation(c, t.cargo_relation, accurate=True)
-    c = fact_rule(c, parse_compact_minutes(raw), code="VG")
-    c = stage(c, "C8.1", "E_DockApply_vgm", "E")
+    c = fact_rule(c, parse_compact_minutes(raw), code="VG", dims=t.dims, dictionary="e_iftvgm_status")
+    c = stage(c, "C8.1", "E_DockApply_vgm", "E", dims=t.dims)
     return finish(with_envelope_trace(c, "doc_pos", "ctnr_pos"), t.dims, "e_iftvgm_status", "ctnr")
 
 
@@ -342,7 +340,7 @@ def liftoff_rows(t: Tables) -> DataFrame:
     )
     d = with_vessel_by_imo(d, t.dims, name_fallback="VSL_NAME")
     d = fact_rule(d, parse_compact_seconds("oper_raw"), code=F.col("status_code"))
-    d = stage(d, "D7.7", "I_portOut_liftOff", "I").withColumn("MASTER_BL_NO", F.lit("N/A"))
+    d = stage(d, "D7.7", "I_portOut_liftOff", "I", dims=t.dims).withColumn("MASTER_BL_NO", F.lit("N/A"))
     return with_envelope_trace(d, "item_pos")
 
 
