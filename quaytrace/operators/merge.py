@@ -50,6 +50,20 @@ def rank_latest(rows: DataFrame, key: Sequence[str], keep_null_times: bool = Fal
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def latest_candidates(candidates: DataFrame, key: Sequence[str], keep_null_times: bool = False) -> DataFrame:
+    """The candidate that would win per ``key`` among the candidates themselves.
+
+    Merging these winners gives the same table as merging all candidates,
+    since the merge order depends only on the candidate. Fan-out jobs apply
+    it on the item key before copying events to linked items, so a hot
+    container (or vessel call) contributes one row per link, not one per event.
+    """
+    new = candidates.withColumn("_src", F.lit(1))
+    if not keep_null_times:
+        new = new.where(F.col("BIZ_TIME").isNotNull())
+    return rank_latest(new, key, keep_null_times).drop("_src")
+
+
 def merge_if_newer(
     stored: DataFrame,
     candidates: DataFrame,

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quaytrace.functions.ids import MISSING, clean_text
-from quaytrace.operators.merge import TRACE_COLUMNS
+from quaytrace.operators.merge import TRACE_COLUMNS, latest_candidates
 
 _BILL_OUT = [
     "VSL_IMO_NO", "VSL_NAME", "VOYAGE", "ACCURATE_IMONO", "ACCURATE_VSLNAME", "BL_NO", "MASTER_BL_NO",
@@ -37,13 +37,19 @@ def relation_scope(rel: DataFrame, scope: str) -> DataFrame:
     raise ValueError(f"unknown relation scope {scope!r}")
 
 
-def fan_out_to_bills(ctnr_events: DataFrame, rel: DataFrame, scope: str, match_name: bool = False) -> DataFrame:
+def fan_out_to_bills(ctnr_events: DataFrame, rel: DataFrame, scope: str, match_name: bool = False,
+                     winners_only: bool = False, wide: bool = False) -> DataFrame:
     """Copy container events to the bills linked to the container on the same vessel call.
 
     Bill numbers come from the relation, every other column from the event.
     With ``match_name`` the relation's vessel name must equal the event's too.
+    With ``winners_only`` only each container's winning event per stage (and
+    status code, with ``wide``) is copied: what a merge of the copies keeps.
     """
     keys = ["VSL_IMO_NO", "VOYAGE", "CTNR_NO"] + (["VSL_NAME"] if match_name else [])
+    if winners_only:
+        per = keys + ["BIZ_STAGE_NO"] + (["BIZ_STATUS_CODE"] if wide else [])
+        ctnr_events = latest_candidates(ctnr_events, per)
     r = relation_scope(rel, scope).select(
         *keys, F.col("BL_NO").alias("_rel_bl"), F.col("MASTER_BL_NO").alias("_rel_master")
     )
@@ -54,11 +60,15 @@ def fan_out_to_bills(ctnr_events: DataFrame, rel: DataFrame, scope: str, match_n
     return j.select(*_BILL_OUT, *TRACE_COLUMNS)
 
 
-def fan_out_master_to_house(bill_events: DataFrame, rel: DataFrame) -> DataFrame:
+def fan_out_master_to_house(bill_events: DataFrame, rel: DataFrame, winners_only: bool = False) -> DataFrame:
     """Copy master-bill events to the house bills under that master (deleted links included).
 
-    Matches on vessel name, voyage and master bill number.
+    Matches on vessel name, voyage and master bill number; with ``winners_only``
+    only each master bill's winning event per stage is copied.
     """
+    if winners_only:
+        bill_events = latest_candidates(
+            bill_events, ["VSL_IMO_NO", "VSL_NAME", "VOYAGE", "BL_NO", "BIZ_STAGE_NO"])
     r = rel.where(F.col("MASTER_BL_NO") != MISSING).select(
         F.col("VSL_NAME").alias("_r_name"), F.col("VOYAGE").alias("_r_voyage"),
         F.col("MASTER_BL_NO").alias("_r_master"), F.col("BL_NO").alias("_r_bl"),

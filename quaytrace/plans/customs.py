@@ -436,7 +436,7 @@ def mt3101_bill_from_container(spark: SparkSession, base: str) -> DataFrame:
     """Accepted (``'01'``) arrival-report container milestones copied to their live bills."""
     t = Tables(spark, base)
     c = mt3101_container_events(t).where(F.col("BIZ_STATUS_CODE") == "01")
-    bills = fan_out_to_bills(c, t.cargo_relation, scope="live")
+    bills = fan_out_to_bills(c, t.cargo_relation, scope="live", winners_only=True, wide=True)
     return merged(t.bill_status, bills, "bill", ["C6.11"], wide=True)
 
 
@@ -461,7 +461,7 @@ def mt3102_sub_container_status(spark: SparkSession, base: str) -> DataFrame:
 def mt3102_sub_bill_status(spark: SparkSession, base: str) -> DataFrame:
     """Sub-manifest transfer container milestones copied to linked house bills (stage D8.1)."""
     t = Tables(spark, base)
-    bills = fan_out_to_bills(mt3102_container_events(t, sub_manifest=True), t.cargo_relation, scope="house")
+    bills = fan_out_to_bills(mt3102_container_events(t, sub_manifest=True), t.cargo_relation, scope="house", winners_only=True)
     return merged(t.bill_status, bills, "bill", ["D8.1"])
 
 
@@ -474,7 +474,7 @@ def mt3102_arrival_container(spark: SparkSession, base: str) -> DataFrame:
 def mt3102_arrival_bill(spark: SparkSession, base: str) -> DataFrame:
     """Sub-manifest arrival container milestones copied to linked house bills (stage D8.1a)."""
     t = Tables(spark, base)
-    bills = fan_out_to_bills(mt3102_arrival_container_events(t), t.cargo_relation, scope="house")
+    bills = fan_out_to_bills(mt3102_arrival_container_events(t), t.cargo_relation, scope="house", winners_only=True)
     return merged(t.bill_status, bills, "bill", ["D8.1a"])
 
 
@@ -499,7 +499,7 @@ def mt5101_tally_bill(spark: SparkSession, base: str) -> DataFrame:
 def mt5101_tally_bill_from_container(spark: SparkSession, base: str) -> DataFrame:
     """Import-tally container milestones copied to linked master bills (stage D3.3m)."""
     t = Tables(spark, base)
-    bills = fan_out_to_bills(mt5101_container_events(t), t.cargo_relation, scope="master")
+    bills = fan_out_to_bills(mt5101_container_events(t), t.cargo_relation, scope="master", winners_only=True)
     return merged(t.bill_status, bills, "bill", ["D3.3m"])
 
 
@@ -509,11 +509,11 @@ def mt5101_house_bill(spark: SparkSession, base: str) -> DataFrame:
     return merged(t.bill_status, mt5101_house_bill_events(t), "bill", ["D3.3h"])
 
 
-def mt5101_house_bill_from_container_events(t: Tables) -> DataFrame:
+def mt5101_house_bill_from_container_events(t: Tables, winners_only: bool = False) -> DataFrame:
     """Import-tally container milestones copied to linked house bills under the dispatch stage."""
     from quaytrace.operators.dimensions import stage_name_of
 
-    bills = fan_out_to_bills(mt5101_container_events(t), t.cargo_relation, scope="house")
+    bills = fan_out_to_bills(mt5101_container_events(t), t.cargo_relation, scope="house", winners_only=winners_only)
     return (
         bills.withColumn("BIZ_STAGE_NO", F.lit("D3.3h"))
         .withColumn("BIZ_STAGE_CODE", F.lit("I_ctnrDeconsolidation_mt5101"))
@@ -524,7 +524,7 @@ def mt5101_house_bill_from_container_events(t: Tables) -> DataFrame:
 def mt5101_house_bill_from_container(spark: SparkSession, base: str) -> DataFrame:
     """Import-tally container milestones copied to linked house bills (stage D3.3h)."""
     t = Tables(spark, base)
-    return merged(t.bill_status, mt5101_house_bill_from_container_events(t), "bill", ["D3.3h"])
+    return merged(t.bill_status, mt5101_house_bill_from_container_events(t, winners_only=True), "bill", ["D3.3h"])
 
 
 def mt5102_bulk_load(spark: SparkSession, base: str) -> DataFrame:
@@ -548,7 +548,7 @@ def mt5102_tally_bill(spark: SparkSession, base: str) -> DataFrame:
 def mt5102_tally_bill_from_container(spark: SparkSession, base: str) -> DataFrame:
     """Export-tally container milestones copied to their live bills (stage C10.11)."""
     t = Tables(spark, base)
-    bills = fan_out_to_bills(mt5102_container_events(t), t.cargo_relation, scope="live")
+    bills = fan_out_to_bills(mt5102_container_events(t), t.cargo_relation, scope="live", winners_only=True)
     return merged(t.bill_status, bills, "bill", ["C10.11"])
 
 

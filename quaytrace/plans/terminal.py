@@ -118,7 +118,7 @@ def coarri_bill_status(spark: SparkSession, base: str) -> DataFrame:
 def coarri_house_bill_status(spark: SparkSession, base: str) -> DataFrame:
     """Load or discharge bill milestones copied to the house bills of each master bill."""
     t = Tables(spark, base)
-    houses = fan_out_master_to_house(coarri_bill_events(t), t.cargo_relation)
+    houses = fan_out_master_to_house(coarri_bill_events(t), t.cargo_relation, winners_only=True)
     return merged(t.bill_status, houses, "bill", ["C8.4", "D3.3"])
 
 
@@ -283,7 +283,7 @@ def costrp_bill_view(spark: SparkSession, base: str) -> DataFrame:
 def costrp_bill_from_relation(spark: SparkSession, base: str) -> DataFrame:
     """Gate-in container milestones copied to the live bills linked to each container."""
     t = Tables(spark, base)
-    bills = fan_out_to_bills(costrp_container_events(t), t.cargo_relation, scope="live")
+    bills = fan_out_to_bills(costrp_container_events(t), t.cargo_relation, scope="live", winners_only=True)
     return merged(t.bill_status, bills, "bill", ["C6.1"])
 
 
@@ -318,7 +318,7 @@ def vgm_container_status(spark: SparkSession, base: str) -> DataFrame:
 def vgm_bill_status(spark: SparkSession, base: str) -> DataFrame:
     """Gross-mass container milestones copied to live bills of the same vessel (stage C8.1)."""
     t = Tables(spark, base)
-    bills = fan_out_to_bills(vgm_container_events(t), t.cargo_relation, scope="live", match_name=True)
+    bills = fan_out_to_bills(vgm_container_events(t), t.cargo_relation, scope="live", match_name=True, winners_only=True)
     return merged(t.bill_status, bills, "bill", ["C8.1"])
 
 

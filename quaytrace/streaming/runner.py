@@ -121,10 +121,11 @@ class MilestoneStream:
         writes: dict[str, list[DataFrame]] = {"bill": [], "ctnr": []}
         for job in self.jobs:
             t = with_history if job.name in CORRELATED else one_batch
-            events = job.events(t).where(F.col("BIZ_STAGE_NO").isin(list(job.stages)))
-            stored = (stored_bill if job.grain == "bill" else stored_ctnr).where(
-                F.col("BIZ_STAGE_NO").isin(list(job.stages)))
-            won = newer_than_stored(stored, events, key_for(job.grain, job.wide), columns_for(job.grain),
+            stages = list(job.stages)
+            events = job.events(t).where(F.col("BIZ_STAGE_NO").isin(stages))
+            to_merge = job.for_merge(t).where(F.col("BIZ_STAGE_NO").isin(stages))
+            stored = (stored_bill if job.grain == "bill" else stored_ctnr).where(F.col("BIZ_STAGE_NO").isin(stages))
+            won = newer_than_stored(stored, to_merge, key_for(job.grain, job.wide), columns_for(job.grain),
                                     job.keep_null_times)
             writes[job.grain].append(won.select(*columns_for(job.grain)))
             pushes.append(job_pushes(job, t, events))
