@@ -580,11 +580,13 @@ def mt1101_relation_changes(t: Tables) -> DataFrame:
     j = with_vessel_by_imo(j, t.dims)
     bl, master = bill_numbers(F.col("master"), F.col("house"))
     fc = F.col("decl_function_code")
-    kind = (
-        F.when(fc == "9", F.lit("upsert"))
-        .when(fc.isin("0", "5") & ~bulk, F.lit("upsert"))
-        .when((fc == "3") & ~bulk, F.lit("delete"))
-        .when((fc == "3") & bulk, F.lit("bill_delete"))
+    # A whole-bill delete is also a delete of the bill's bulk row, which it inserts when the bill has none.
+    kinds = (
+        F.when(fc == "9", F.array(F.lit("upsert")))
+        .when(fc.isin("0", "5") & ~bulk, F.array(F.lit("upsert")))
+        .when((fc == "3") & ~bulk, F.array(F.lit("delete")))
+        .when((fc == "3") & bulk, F.array(F.lit("bill_delete"), F.lit("delete")))
+        .otherwise(F.array().cast("array<string>"))
     )
     x = j.select(
         "VSL_IMO_NO", "VSL_NAME", "VOYAGE", "ACCURATE_IMONO", "ACCURATE_VSLNAME",
@@ -594,14 +596,12 @@ def mt1101_relation_changes(t: Tables) -> DataFrame:
         F.when(bulk, F.lit("1")).otherwise(F.lit("0")).alias("BULK_FLAG"),
         F.col("r_send_time").alias("RSP_CREATE_TIME"), F.lit(None).cast("timestamp_ntz").alias("LASTUPDATEDDT"),
         flag_deleted(fc).alias("ISDELETED"),
-        kind.alias("kind"),
+        F.explode(kinds).alias("kind"),
         F.greatest("ingest_ts", "r_ingest_ts").alias("_arrival"),
         F.format_string("%s|%s|%08d|%08d|%08d", F.col("r_msgId"), F.col("msgId"), F.col("r_item_pos"),
                         F.col("cons_pos"), F.coalesce(F.col("ctnr_pos"), F.lit(0))).alias("_seq"),
-    ).where(F.col("kind").isNotNull())
-    bill_wide = x.where(F.col("kind") == "bill_delete")
-    # A whole-bill delete also inserts a deleted bulk row when the bill has none.
-    return x.unionByName(bill_wide.withColumn("kind", F.lit("delete")))
+    )
+    return x
 
 
 def mt1101_relation_upkeep(spark: SparkSession, base: str) -> DataFrame:
