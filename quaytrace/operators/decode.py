@@ -134,11 +134,3 @@ def field(m: str, name: str) -> Column:
 def has_field(m: str, name: str) -> Column:
     return F.map_contains_key(F.col(m), F.lit(name))
 
-
-def explode_positions(df: DataFrame, array_col: Column | str, pos: str, item: str, outer: bool = False) -> DataFrame:
-    """One row per element with its 0-based position; null and empty arrays give none
-    (or, with ``outer``, one row with null item and position)."""
-    arr = F.col(array_col) if isinstance(array_col, str) else array_col
-    fn = F.posexplode_outer if outer else F.posexplode
-    cols = [c for c in df.columns]
-    return df.select(*cols, fn(arr).alias(pos, item))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaytrace.functions import clean_id, default_missing, flag_deleted, flag_effective, trace_id
+from quaytrace.functions import default_missing, flag_deleted, flag_effective, trace_id
 from quaytrace.operators.dimensions import (
     Dimensions,
     stage_name_of,
@@ -16,7 +16,6 @@ from quaytrace.operators.dimensions import (
     with_status_name,
 )
 from quaytrace.operators.merge import TRACE_COLUMNS, merge_if_newer
-from quaytrace.sources.tables import Tables
 
 VESSEL_COLUMNS = ["VSL_IMO_NO", "VSL_NAME", "VOYAGE", "ACCURATE_IMONO", "ACCURATE_VSLNAME"]
 STATUS_COLUMNS = [
@@ -134,10 +133,6 @@ def merged(stored: DataFrame, events: DataFrame, grain: str, stages: Sequence[st
     return merge_if_newer(old, new, key_for(grain, wide), cols, keep_null_times)
 
 
-def stored_table(t: Tables, grain: str) -> DataFrame:
-    return t.bill_status if grain == "bill" else t.container_status
-
-
 def bill_numbers(master: Column, house: Column) -> tuple[Column, Column]:
     """(BL_NO, MASTER_BL_NO): the house bill under its master, or the master alone."""
     has_house = house != "N/A"
@@ -146,6 +141,3 @@ def bill_numbers(master: Column, house: Column) -> tuple[Column, Column]:
         F.when(has_house, master).otherwise(F.lit("N/A")),
     )
 
-
-def cleaned(c: str) -> Column:
-    return clean_id(c)

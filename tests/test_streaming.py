@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quaytrace.plans import customs, events
 from quaytrace.plans.registry import JOBS_BY_NAME
 from quaytrace.streaming.joins import LeftJoinChangelog, sensor_stream
-from quaytrace.streaming.runner import MilestoneStream, StreamConfig, run_available
+from quaytrace.streaming.runner import StreamConfig, run_available
 
 
 def split(df, folder, parts, order):
