@@ -67,3 +67,20 @@ def test_sensor_stream(spark, data_root):
     q.awaitTermination()
     got = sorted(tuple(r) for r in spark.sql("select * from sensor_out").collect())
     assert got == [("", ""), ("s1", "100"), ("s2", "101")]
+
+
+def test_change_feed_stream_equals_batch(spark, data_root):
+    from quaytrace.plans import changefeed
+
+    base = os.path.join(data_root, "sf0.001")
+    work = tempfile.mkdtemp(prefix="run-")
+    split(spark.read.parquet(f"{base}/db_changes.parquet"), f"{work}/src", 2, ["ingest_ts", "msgId"])
+    cfg = StreamConfig(source=f"{work}/src/*", reference=base, output=f"{work}/out", checkpoint=f"{work}/ckpt",
+                       topic="change")
+    names = ["inspection_bill_status", "inspection_container_status", "release_container_status"]
+    ms = run_available(spark, cfg, [JOBS_BY_NAME[n] for n in names], files_per_batch=1)
+    for name, grain, stages in (("inspection_container_status", "ctnr", ["C7.6", "D6.10"]),
+                                ("release_container_status", "ctnr", ["C7.9", "D6.11"])):
+        got = ms.status[grain].current().where(F.col("BIZ_STAGE_NO").isin(stages))
+        want = getattr(changefeed, name)(spark, base)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
