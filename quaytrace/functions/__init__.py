@@ -19,6 +19,7 @@ from quaytrace.functions.times import (
     midnight_of_date8,
     parse_by_length,
     parse_tenths_else_first14,
+    audit_time,
 )
 from quaytrace.functions.flags import (
     flag_deleted,
@@ -43,6 +44,7 @@ __all__ = [
     "midnight_of_date8",
     "parse_by_length",
     "parse_tenths_else_first14",
+    "audit_time",
     "flag_deleted",
     "flag_effective",
     "transit_entry_desc",

@@ -90,3 +90,13 @@ def parse_tenths_else_first14(c: Column | str) -> Column:
     return F.when(F.length(c) == 15, parse_tenths15(c)).otherwise(
         parse_compact_seconds(F.substring(c, 1, 14))
     )
+
+
+def audit_time(clock: Column | None = None, zone: str = "UTC") -> Column:
+    """Wall-clock audit time in ``zone``: ``clock`` (an instant column) or the query's current time.
+
+    An explicit clock column makes reruns reproducible; the zone replaces a
+    fixed hour offset.
+    """
+    now = clock if clock is not None else F.current_timestamp()
+    return F.from_utc_timestamp(now, zone).cast("timestamp_ntz")

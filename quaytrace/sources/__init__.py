@@ -9,7 +9,13 @@ from quaytrace.sources.envelope import (
     changes,
 )
 
+from quaytrace.sources.streams import envelope_file_stream, kafka_envelope_stream, raw_value_stream, text_line_stream
+
 __all__ = [
+    "envelope_file_stream",
+    "kafka_envelope_stream",
+    "raw_value_stream",
+    "text_line_stream",
     "Tables",
     "read_table",
     "ENVELOPE_SCHEMA",

@@ -121,3 +121,8 @@ class LeftJoinChangelog:
         plus = log.where(F.col("op") == "+").select(*cols)
         minus = log.where(F.col("op") == "-").select(*cols)
         return plus.exceptAll(minus)
+
+
+def debug_tap(df: DataFrame, name: str) -> StreamingQuery:
+    """Mirror a stream into an in-memory table ``name`` for inspection (development only)."""
+    return df.writeStream.format("memory").queryName(name).outputMode("append").start()

@@ -36,7 +36,8 @@ from quaytrace.plans.common import columns_for, key_for
 from quaytrace.plans.feeds import job_pushes
 from quaytrace.plans.registry import MILESTONE_JOBS, MilestoneJob
 from quaytrace.sources.envelope import ENVELOPE_COLUMNS
-from quaytrace.sources.tables import ENVELOPE_SCHEMA, Tables
+from quaytrace.sources.streams import envelope_file_stream
+from quaytrace.sources.tables import Tables
 from quaytrace.streaming.tables import StatusTable
 
 # Joined jobs need the other side from history; the rest work on one message.
@@ -138,11 +139,8 @@ class MilestoneStream:
         batch.unpersist()
 
     def start(self, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-        reader = self.spark.readStream.schema(ENVELOPE_SCHEMA)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         stream = (
-            reader.parquet(self.cfg.source)
+            envelope_file_stream(self.spark, self.cfg.source, files_per_batch)
             .withWatermark("ingest_ts", self.cfg.dedupe_horizon)
             .dropDuplicatesWithinWatermark(["msgId"])
         )

@@ -76,3 +76,11 @@ def test_json_kind(spark):
     df = spark.createDataFrame([(r,) for r in rows], "v string")
     got = [r[0] for r in df.select(json_kind("v")).collect()]
     assert got == ["object", "object", "array", None, None, "scalar", None, None]
+
+
+def test_audit_time_uses_the_given_clock_and_zone(spark):
+    from quaytrace.functions import audit_time
+
+    df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 0, 0),)], "c timestamp")
+    got = df.select(audit_time(F.col("c"), "Asia/Shanghai").alias("t")).first().t
+    assert got == dt.datetime(2026, 3, 1, 8, 0)
