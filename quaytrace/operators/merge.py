@@ -120,5 +120,5 @@ def upsert_last_wins(
         F.col("_ingest_ts").desc(), F.col("_msgId").desc(), F.col("_pos").desc()
     )
     latest = new.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").select(*columns)
-    kept = stored.select(*columns).join(latest.select(*key), list(key), "left_anti")
-    return kept.unionByName(latest)
+    kept = stored.select(*columns).join(latest.select(*key), list(key), "left_anti").select(*columns)
+    return kept.unionByName(latest).select(*columns)

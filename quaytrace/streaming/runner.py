@@ -31,14 +31,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quaytrace.operators.merge import newer_than_stored
-from quaytrace.plans.common import columns_for, key_for
+from quaytrace.operators.merge import newer_than_stored, upsert_last_wins
+from quaytrace.operators.push import push_messages
+from quaytrace.plans.common import VESSEL_CALL_COLUMNS, VESSEL_CALL_KEY, columns_for, key_for
 from quaytrace.plans.feeds import job_pushes
 from quaytrace.plans.registry import MILESTONE_JOBS, MilestoneJob
+from quaytrace.plans.terminal import coarri_vessel_events
 from quaytrace.sources.envelope import ENVELOPE_COLUMNS
 from quaytrace.sources.streams import envelope_file_stream
 from quaytrace.sources.tables import Tables
-from quaytrace.streaming.tables import StatusTable
+from quaytrace.streaming.tables import StatusTable, UpsertTable
 
 # Joined jobs need the other side from history; the rest work on one message.
 CORRELATED = {
@@ -75,11 +77,16 @@ class StreamConfig:
 
 
 class MilestoneStream:
-    def __init__(self, spark: SparkSession, cfg: StreamConfig, jobs: Sequence[MilestoneJob] | None = None):
+    def __init__(self, spark: SparkSession, cfg: StreamConfig, jobs: Sequence[MilestoneJob] | None = None,
+                 vessel_calls: bool | None = None):
         self.spark = spark
         self.cfg = cfg
         self.jobs = [j for j in (jobs or MILESTONE_JOBS) if j.topic == cfg.topic]
         self.reference = Tables(spark, cfg.reference)
+        # Vessel-call milestones come from terminal reports on the message topic.
+        self.vessel_calls = (cfg.topic == "message") if vessel_calls is None else vessel_calls
+        self.vessel = UpsertTable(spark, f"{cfg.output}/vessel_status", VESSEL_CALL_KEY, VESSEL_CALL_COLUMNS,
+                                  base=self.reference.vessel_status)
         self.status = {
             "bill": StatusTable(spark, f"{cfg.output}/bill_status", key_for("bill"), columns_for("bill"),
                                 base=self.reference.bill_status),
@@ -133,6 +140,14 @@ class MilestoneStream:
         for grain, parts in writes.items():
             if parts:
                 self.status[grain].append(batch_id, reduce(DataFrame.unionByName, parts))
+        if self.vessel_calls:
+            t = self._tables_for(batch, stored_bill, stored_ctnr)
+            t.__dict__["vessel_status"] = self.vessel.current(before_batch=batch_id)
+            calls = coarri_vessel_events(t)
+            latest = upsert_last_wins(calls.limit(0).select(*VESSEL_CALL_COLUMNS), calls, VESSEL_CALL_KEY,
+                                      VESSEL_CALL_COLUMNS)
+            self.vessel.append(batch_id, latest)
+            pushes.append(push_messages(calls, t.subscriptions, "COARRIVESSEL", "ship", VESSEL_CALL_COLUMNS))
         if pushes:
             reduce(DataFrame.unionByName, pushes).write.mode("overwrite").parquet(
                 f"{self.cfg.output}/pushes/batch={batch_id}")
@@ -151,9 +166,9 @@ class MilestoneStream:
 
 
 def run_available(spark: SparkSession, cfg: StreamConfig, jobs: Sequence[MilestoneJob] | None = None,
-                  files_per_batch: int | None = None) -> MilestoneStream:
+                  files_per_batch: int | None = None, vessel_calls: bool | None = None) -> MilestoneStream:
     """Process everything currently in the source folder, then stop; a later call resumes."""
-    ms = MilestoneStream(spark, cfg, jobs)
+    ms = MilestoneStream(spark, cfg, jobs, vessel_calls)
     q = ms.start(available_now=True, files_per_batch=files_per_batch)
     q.awaitTermination()
     return ms

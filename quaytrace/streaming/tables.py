@@ -73,3 +73,22 @@ class StatusTable:
     def compact(self, target: str) -> None:
         """Write the current table as a new base snapshot at ``target``."""
         self.current().write.mode("overwrite").parquet(target)
+
+
+class UpsertTable(StatusTable):
+    """A table without a time guard (vessel calls): per key the row of the latest batch wins.
+
+    Each batch writes at most one row per key (its last arrival), so ordering
+    by batch alone resolves the current row.
+    """
+
+    def current(self, before_batch: int | None = None) -> DataFrame:
+        rows = self.base().withColumn("_batch", F.lit(-1).cast("long"))
+        deltas = self._deltas()
+        if deltas is not None and before_batch is not None:
+            deltas = deltas.where(F.col("_batch") < before_batch)
+        if deltas is None:
+            return rows.drop("_batch")
+        w = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
+        both = rows.unionByName(deltas)
+        return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")

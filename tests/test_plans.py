@@ -40,3 +40,16 @@ def test_filters_reach_the_scan(spark, data_root):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(bizId,MT9999)" in text
     assert "EqualTo(BIZ_STAGE_NO,C8.5)" in text
+
+
+def test_milestone_jobs_return_the_table_columns_in_order(spark, data_root):
+    from quaytrace.plans.common import BILL_COLUMNS, CTNR_COLUMNS, VESSEL_CALL_COLUMNS
+    from quaytrace.plans.registry import MILESTONE_JOBS
+
+    base = os.path.join(data_root, "sf0.001")
+    modules = {m.__name__.rsplit(".", 1)[1]: m for m in MODULES}
+    for job in MILESTONE_JOBS:
+        fn = next(getattr(m, job.name) for m in modules.values() if hasattr(m, job.name))
+        want = BILL_COLUMNS if job.grain == "bill" else CTNR_COLUMNS
+        assert fn(spark, base).columns == want, job.name
+    assert terminal.coarri_vessel_status(spark, base).columns == VESSEL_CALL_COLUMNS

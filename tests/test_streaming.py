@@ -36,6 +36,10 @@ def test_stream_equals_batch_after_restart(spark, data_root):
     # Replaying an already processed batch stores nothing new.
     first = spark.read.parquet(f"{src}/part1")
     ms.process_batch(first, 0)
+    from quaytrace.plans import terminal
+
+    got_calls, want_calls = ms.vessel.current(), terminal.coarri_vessel_status(spark, base)
+    assert got_calls.exceptAll(want_calls).count() == 0 and want_calls.exceptAll(got_calls).count() == 0
     for grain, stages, fn in (("bill", ["C8.5"], customs.mt4101_bill_status),
                               ("ctnr", ["D6.1"], customs.mt1101_container_status)):
         got = ms.status[grain].current().where(F.col("BIZ_STAGE_NO").isin(stages))
