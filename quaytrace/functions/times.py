@@ -5,8 +5,8 @@ expected shape, or names an impossible instant (month 13, second 60), gives
 null instead of failing the job. Spark parses a fraction only after a dot, so
 compact millisecond and tenth-of-second forms get one inserted first.
 
-The session time zone must be UTC (``quaytrace.session.build_session`` pins
-it); parsing and the cast to ``timestamp_ntz`` then round-trip the wall clock.
+Parsing goes straight to ``timestamp_ntz``, so results do not depend on the
+session time zone.
 """
 
 from __future__ import annotations
@@ -18,7 +18,10 @@ from quaytrace.functions.ids import _col
 
 
 def _parse(text: Column, fmt: str) -> Column:
-    return F.try_to_timestamp(text, F.lit(fmt)).cast("timestamp_ntz")
+    # Validity is tested with the lenient parser; the value is then parsed straight to a
+    # zoneless timestamp, so the session time zone never shifts a wall-clock time.
+    ok = F.try_to_timestamp(text, F.lit(fmt)).isNotNull()
+    return F.when(ok, F.to_timestamp_ntz(text, F.lit(fmt)))
 
 
 def _guarded(c: Column, pattern: str, parsed: Column) -> Column:

@@ -3,7 +3,7 @@ table, message replay, arrival counts and the vessel dimension."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytrace.functions import json_kind
@@ -25,6 +25,11 @@ def both_topics(t: Tables) -> DataFrame:
         t.db_changes.select(*ENVELOPE_COLUMNS, F.lit("change").alias("topic")))
 
 
+def utc_date(ts: str) -> Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def envelope_table(envelopes: DataFrame) -> DataFrame:
     """One row per ``msgId``: its earliest delivery, validity, and copies in its topic.
 
@@ -42,7 +47,7 @@ def envelope_table(envelopes: DataFrame) -> DataFrame:
         F.when(F.col("f.topic") == "message", F.col("_in_messages")).otherwise(F.col("_in_changes")).cast("int").alias(
             "copies"),
     )
-    out = out.withColumn("ingest_date", F.to_date("ingest_ts")).withColumn(
+    out = out.withColumn("ingest_date", utc_date("ingest_ts")).withColumn(
         "valid_json", F.coalesce(json_kind("parseData").isin("object", "array"), F.lit(False)))
     return out.select(*ENVELOPE_TABLE_COLUMNS)
 

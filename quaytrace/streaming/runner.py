@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quaytrace.operators.merge import newer_than_stored, upsert_last_wins
 from quaytrace.operators.push import push_messages
+from quaytrace.plans.audit import utc_date
 from quaytrace.plans.common import VESSEL_CALL_COLUMNS, VESSEL_CALL_KEY, columns_for, key_for
 from quaytrace.plans.feeds import job_pushes
 from quaytrace.plans.registry import MILESTONE_JOBS, MilestoneJob
@@ -115,7 +116,7 @@ class MilestoneStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land, derive, merge and push one micro-batch (idempotent per batch id)."""
         batch = batch.select(*ENVELOPE_COLUMNS).withColumn("join_key", self._join_key()).persist()
-        batch.withColumn("topic", F.lit(self.cfg.topic)).withColumn("ingest_date", F.to_date("ingest_ts")).write.mode(
+        batch.withColumn("topic", F.lit(self.cfg.topic)).withColumn("ingest_date", utc_date("ingest_ts")).write.mode(
             "overwrite").partitionBy("topic", "ingest_date").parquet(f"{self.landed_path}/batch={batch_id}")
         history = self.spark.read.parquet(self.landed_path).where(
             (F.col("topic") == self.cfg.topic) & (F.col("batch") <= batch_id))

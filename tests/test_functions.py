@@ -84,3 +84,14 @@ def test_audit_time_uses_the_given_clock_and_zone(spark):
     df = spark.createDataFrame([(dt.datetime(2026, 3, 1, 0, 0),)], "c timestamp")
     got = df.select(audit_time(F.col("c"), "Asia/Shanghai").alias("t")).first().t
     assert got == dt.datetime(2026, 3, 1, 8, 0)
+
+
+def test_parsing_ignores_the_session_time_zone(spark):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        # 02:30 on 2026-03-08 does not exist in New York (clocks skip an hour); wall clock is kept.
+        assert one(spark, parse_compact_minutes, "202603080230") == dt.datetime(2026, 3, 8, 2, 30)
+        assert one(spark, parse_millis17, "20260308023000500") == dt.datetime(2026, 3, 8, 2, 30, 0, 500000)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
