@@ -28,8 +28,10 @@ _UNSETTLED = re.compile("[^\x00-\u052F\u2010-\u2027]").search
 _NUMBERS, _SPACES = "\\d²³¹¼½¾", "\\t-\\r \\x85\\xA0"
 _FAST_WORDS = re.compile(rf"[^\W_{_NUMBERS}]+|'(?:[stmd]|re|ve|ll)|[{_NUMBERS}]|(?:[^\w{_SPACES}]|_)+")
 _STATED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Rows that are handed on together.
+ROWS = 500
 # Encoded words that a task remembers before it starts afresh.
-_REMEMBERED = 800_000
+_REMEMBERED = 250_000
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -209,11 +211,12 @@ def _tokenizer(definition: str) -> Tokenizer:
 
 
 def _mapped(batches, definition, source: str, target: str, method: str, kind: pa.DataType):
-    tokenizer = _tokenizer(definition.value)
+    run, nothing = getattr(_tokenizer(definition.value), method), b"" if method == "decode" else ""
     for batch in batches:
-        made = pa.array([getattr(tokenizer, method)(x.as_py() or type(x.as_py() or ("" if method == "encode" else b""))())
-                         for x in batch.column(source)], kind)
-        yield batch.append_column(target, made)
+        for at in range(0, batch.num_rows, ROWS):
+            part = batch.slice(at, ROWS)
+            made = pa.array([run(x.as_py() or nothing) for x in part.column(source)], kind)
+            yield part.append_column(target, made)
 
 
 def _definition(spark: SparkSession, vocabulary: str):

@@ -15,7 +15,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     to its smallest neighbour, follows those pointers to their ends, and
     contracts the graph to the end nodes. Stars and dense groups vanish in one
     or two rounds. Each round's tables are
-    checkpointed, so that plans stay short and a lost executor costs no more
+    staged, so that plans stay short and a lost executor costs no more
     than the running step. A node with a large share of all edges is only ever
     aggregated with map-side combining or joined, where Spark splits its rows.
     An empty graph, self-loops and repeated edges are fine; null ends are left out.

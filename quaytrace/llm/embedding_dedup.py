@@ -114,7 +114,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
 
     Returns ``vec_id, n_links, component_id, kept``.
     """
-    rows = staged(vectors.select("vec_id", "embedding", "label")).withColumn("id", F.monotonically_increasing_id())
+    rows = staged(vectors.select("vec_id", "embedding", "label").withColumn("id", F.monotonically_increasing_id()))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     valid = F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     rows = rows.withColumn("valid", F.coalesce(valid, F.lit(False)))

@@ -160,7 +160,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
     marks = staged(rows.select(*key, "doc_id", "text").mapInArrow(
         partial(_marks, k=k, orders=orders, keys=keys),
         ", ".join(f"`{c}` {types[c]}" for c in [*key, "doc_id"]) + ", grams long, digest long, check long, bands array<long>",
-    )).withColumn("id", F.monotonically_increasing_id())
+    ).withColumn("id", F.monotonically_increasing_id()))
 
     same = ["grams", "digest", "check"]
     classes = staged(marks.where("grams > 0").groupBy(*same).agg(F.min("id").alias("id")))

@@ -2,24 +2,43 @@
 
 from __future__ import annotations
 
+import atexit
+import uuid
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quaytrace.session import ensure_checkpoint_dir
 
 
+_FOLDERS: dict[str, str] = {}
+
+
 def staged(frame: DataFrame) -> DataFrame:
     """``frame``, computed once and kept where every executor can read it.
 
-    The files lie in the folder that ``spark.checkpoint.dir`` names, so they
-    outlive lost executors.
+    It is written as Parquet under the folder that ``spark.checkpoint.dir``
+    names, so it outlives lost executors. Its plan starts afresh from files of
+    known size, which keeps iterative jobs from dragging along what the planner
+    knows of all earlier steps. The files go when this process ends.
     """
     spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        ensure_checkpoint_dir(spark)
-    return frame.checkpoint()
+    application = spark.sparkContext.applicationId
+    if application not in _FOLDERS:
+        _FOLDERS[application] = folder = f"{ensure_checkpoint_dir(spark)}/staged-{uuid.uuid4().hex}"
+        atexit.register(_remove, spark, folder)
+    path = f"{_FOLDERS[application]}/{uuid.uuid4().hex}"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
+
+
+def _remove(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that ``staged`` made, unless its session has ended before."""
+    if spark.sparkContext._jsc is not None:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def small(frame: DataFrame, rows: int = 100_000) -> DataFrame:
