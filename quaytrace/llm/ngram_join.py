@@ -106,13 +106,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.mapInArrow(partial(_linked, percent=percent), "a long, b long")
 
 
-def _open_groups(members: DataFrame) -> tuple[DataFrame, int, int]:
-    """Members of filter groups that hold several components, their number, and that of pairs across."""
+def _open_groups(members: DataFrame) -> tuple[DataFrame, int, float, float]:
+    """Members of filter groups that hold several components; their number, that of pairs across, and of components."""
     groups = members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inner"), F.count("*").alias("parts")).where("parts > 1")
-    kept = staged(members.join(groups.select("band", ((F.col("all") * F.col("all") - F.col("inner")) / 2 / F.col("all")).alias("across")), "band"))
-    rows, pairs = kept.agg(F.count("*"), F.sum("across")).first()
-    return kept.drop("across"), rows, pairs or 0
+    kept = staged(members.join(groups.select("band", ((F.col("all") * F.col("all") - F.col("inner")) / 2 / F.col("all")).alias("across"),
+                                             (F.col("parts") / F.col("all")).alias("parts")), "band"))
+    rows, pairs, parts = kept.agg(F.count("*"), F.sum("across"), F.sum("parts")).first()
+    return kept.drop("across", "parts"), rows, pairs or 0, parts or 0
 
 
 def _merge(members: DataFrame, labels: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -146,8 +147,8 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
 
     *Verification.* Equal sets are first reduced to one. Only connections
     matter, so pairs already connected are not looked at again: in each round
-    every document meets one member of its groups from another component, which
-    joins a large group of near copies in a few rounds of linear size. All pairs
+    every document meets one member of each of its groups, which joins a large
+    group of near copies in a few rounds of linear size. All pairs
     left between different components are then compared in full.
 
     Returns the key columns (see ``keyed``), ``doc_id, n_shingles, component_id``
@@ -167,7 +168,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
     postings = marks.join(classes.select("id"), "id").select("id", "grams", F.explode("bands").alias("band"))
     shared = postings.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = postings.join(shared, "band").withColumn("component", F.col("id"))
-    members, size, across = _open_groups(members)
+    members, size, across, parts = _open_groups(members)
     labels = staged(members.select("id", F.col("id").alias("component")).distinct())
 
     named = marks.join(labels.select("id"), "id").select("id", *key)
@@ -177,14 +178,14 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
     fits = F.expr(f"100 * least(grams, other.grams) >= {percent} * greatest(grams, other.grams)")
     turn = 0
     while across > 2 * size:
-        before, turn = across, turn + 1
+        before, turn = parts, turn + 1
         other = members.groupBy("band").agg(
             F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "component", "grams")).alias("other"))
         met = members.join(other, "band").where(F.col("component") != F.col("other.component")).where(fits)
-        pairs = met.groupBy(F.col("id").alias("b")).agg(F.min("other.id").alias("a"))
+        pairs = met.select(F.col("other.id").alias("a"), F.col("id").alias("b")).distinct()
         members, labels = _merge(members, labels, staged(_verified(pairs, sets, percent)))
-        members, size, across = _open_groups(members)
-        if across > 0.9 * before:
+        members, size, across, parts = _open_groups(members)
+        if parts > 0.98 * before:  # what is left hardly links
             break
     x, y = members.alias("x"), members.alias("y")
     pairs = x.join(y, "band").where("x.component < y.component").where(
