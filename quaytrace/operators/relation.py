@@ -83,14 +83,17 @@ def fan_out_master_to_house(bill_events: DataFrame, rel: DataFrame, winners_only
     return j.select(*_BILL_OUT, *TRACE_COLUMNS)
 
 
-def imo_by_name_and_voyage(rel: DataFrame) -> DataFrame:
+def imo_by_name_and_voyage(rel: DataFrame, known_only: bool = False) -> DataFrame:
     """One IMO answer per (cleaned vessel name, voyage) from live relation rows.
 
     The answer is the row with the latest ``LASTUPDATEDDT`` (null counts as
-    oldest), ties to the greatest IMO. Columns: vsl_name, voyage, vsl_imo_no,
+    oldest), ties to the greatest IMO. That may be ``'N/A'``, unless
+    ``known_only`` leaves such rows out first. Columns: vsl_name, voyage, vsl_imo_no,
     accurate_imono, accurate_vslname, rows.
     """
-    live = rel.where((F.col("ISDELETED") == 0) & (F.col("VSL_IMO_NO") != MISSING))
+    live = rel.where(F.col("ISDELETED") == 0)
+    if known_only:
+        live = live.where(F.col("VSL_IMO_NO") != MISSING)
     best = F.max(F.struct("LASTUPDATEDDT", "VSL_IMO_NO", "ACCURATE_IMONO", "ACCURATE_VSLNAME")).alias("_b")
     g = live.groupBy(clean_text("VSL_NAME").alias("vsl_name"), F.col("VOYAGE").alias("voyage")).agg(
         best, F.count(F.lit(1)).alias("rows")

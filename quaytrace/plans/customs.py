@@ -243,8 +243,8 @@ def _joined(decl: DataFrame, rcpt: DataFrame, keys: Sequence[str], within_minute
 
 def _receipt_trace(df: DataFrame, *positions: str) -> DataFrame:
     return df.withColumn("_ingest_ts", F.col("r_ingest_ts")).withColumn("_msgId", F.col("r_msgId")).withColumn(
-        "_gid", F.concat_ws(",", F.concat(F.col("msgId"), F.lit("^"), F.col("bizUniqueId"), F.lit("^"), F.col("bizId")),
-                           F.concat(F.col("r_msgId"), F.lit("^"), F.col("r_bizUniqueId"), F.lit("^"), F.col("r_bizId")))
+        "_gid", F.concat(F.col("msgId"), F.lit("^"), F.col("bizUniqueId"), F.lit("^"), F.col("bizId"), F.lit(","),
+                         F.col("r_msgId"), F.lit("^"), F.col("r_bizUniqueId"), F.lit("^"), F.col("r_bizId"))
     ).withColumn("_pos", F.array(*[F.col(p).cast("int") for p in positions]))
 
 

@@ -78,5 +78,5 @@ def cargo_journey(spark: SparkSession, base: str) -> DataFrame:
 
 def relation_imo_lookup(spark: SparkSession, base: str) -> DataFrame:
     """A vessel's IMO number recovered from the relation table, one answer per (name, voyage)."""
-    lk = imo_by_name_and_voyage(Tables(spark, base).cargo_relation)
+    lk = imo_by_name_and_voyage(Tables(spark, base).cargo_relation, known_only=True)
     return lk.select("vsl_name", "voyage", "vsl_imo_no", "rows")

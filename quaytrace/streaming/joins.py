@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from quaytrace.operators.decode import DECLARATION_SCHEMA, RECEIPT_SCHEMA
 from quaytrace.operators.joins import left_join_changelog
 from quaytrace.plans.events import sensor_fields
 from quaytrace.sources.tables import ENVELOPE_SCHEMA
+from quaytrace.streaming.tables import path_exists
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()), T.StructField("id1", T.StringType()),
@@ -81,7 +81,7 @@ class LeftJoinChangelog:
     def _state(self, side: str, before_batch: int) -> DataFrame:
         path = f"{self.output}/state/side={side}"
         empty = self.spark.createDataFrame([], EVENT_SCHEMA.add("batch", T.LongType()))
-        if not os.path.isdir(path):
+        if not path_exists(self.spark, path):
             return empty.drop("batch")
         df = self.spark.read.parquet(path)
         return df.where(F.col("batch") < before_batch).drop("batch")

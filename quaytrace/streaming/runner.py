@@ -1,13 +1,12 @@
 """Micro-batch runner for the milestone jobs.
 
 ``readStream`` over the topic export (Parquet files with the declared
-envelope schema) with offsets in a checkpoint folder; copies of a message
-are dropped by a watermarked ``dropDuplicatesWithinWatermark`` on ``msgId``
-whose state lives in the same checkpoint. Each micro-batch then, inside
-``foreachBatch``:
+envelope schema) with offsets in a checkpoint folder. Streams of both topics
+can share one output folder. Each micro-batch then, inside ``foreachBatch``:
 
-1. appends the new envelopes to the landed envelope table (partitioned by
-   ``topic`` and ``ingest_date``), so correlated jobs can find the other
+1. drops copies of messages that have landed before, however long ago, and
+   appends the rest to the landed envelope table (partitioned by ``topic``,
+   ``batch`` and ``ingest_date``), so correlated jobs can find the other
    side of a join whichever side arrived first;
 2. derives every job's events from the messages of this batch, joined jobs
    from the landed history restricted to the message ids this batch touches;
@@ -38,10 +37,10 @@ from quaytrace.plans.common import VESSEL_CALL_COLUMNS, VESSEL_CALL_KEY, columns
 from quaytrace.plans.feeds import job_pushes
 from quaytrace.plans.registry import MILESTONE_JOBS, MilestoneJob
 from quaytrace.plans.terminal import coarri_vessel_events
-from quaytrace.sources.envelope import ENVELOPE_COLUMNS
+from quaytrace.sources.envelope import ENVELOPE_COLUMNS, dedupe_envelopes
 from quaytrace.sources.streams import envelope_file_stream
 from quaytrace.sources.tables import Tables
-from quaytrace.streaming.tables import StatusTable, UpsertTable
+from quaytrace.streaming.tables import StatusTable, UpsertTable, path_exists
 
 # Joined jobs need the other side from history; the rest work on one message.
 CORRELATED = {
@@ -74,7 +73,6 @@ class StreamConfig:
     output: str
     checkpoint: str
     topic: str = "message"
-    dedupe_horizon: str = "7 days"
 
 
 class MilestoneStream:
@@ -87,12 +85,12 @@ class MilestoneStream:
         # Vessel-call milestones come from terminal reports on the message topic.
         self.vessel_calls = (cfg.topic == "message") if vessel_calls is None else vessel_calls
         self.vessel = UpsertTable(spark, f"{cfg.output}/vessel_status", VESSEL_CALL_KEY, VESSEL_CALL_COLUMNS,
-                                  base=self.reference.vessel_status)
+                                  base=self.reference.vessel_status, topic=cfg.topic)
         self.status = {
             "bill": StatusTable(spark, f"{cfg.output}/bill_status", key_for("bill"), columns_for("bill"),
-                                base=self.reference.bill_status),
+                                base=self.reference.bill_status, topic=cfg.topic),
             "ctnr": StatusTable(spark, f"{cfg.output}/container_status", key_for("ctnr"), columns_for("ctnr"),
-                                base=self.reference.container_status),
+                                base=self.reference.container_status, topic=cfg.topic),
         }
 
     @property
@@ -115,9 +113,14 @@ class MilestoneStream:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land, derive, merge and push one micro-batch (idempotent per batch id)."""
-        batch = batch.select(*ENVELOPE_COLUMNS).withColumn("join_key", self._join_key()).persist()
-        batch.withColumn("topic", F.lit(self.cfg.topic)).withColumn("ingest_date", utc_date("ingest_ts")).write.mode(
-            "overwrite").partitionBy("topic", "ingest_date").parquet(f"{self.landed_path}/batch={batch_id}")
+        batch = dedupe_envelopes(batch)
+        topic_path = f"{self.landed_path}/topic={self.cfg.topic}"
+        if path_exists(self.spark, topic_path):
+            landed = self.spark.read.parquet(topic_path).where(F.col("batch") < batch_id)
+            batch = batch.join(landed.select("msgId"), "msgId", "left_anti").select(*ENVELOPE_COLUMNS)
+        batch = batch.withColumn("join_key", self._join_key()).persist()
+        batch.withColumn("ingest_date", utc_date("ingest_ts")).write.mode("overwrite").partitionBy(
+            "ingest_date").parquet(f"{topic_path}/batch={batch_id}")
         history = self.spark.read.parquet(self.landed_path).where(
             (F.col("topic") == self.cfg.topic) & (F.col("batch") <= batch_id))
         touched = batch.select("join_key").where(F.col("join_key").isNotNull()).distinct()
@@ -151,15 +154,11 @@ class MilestoneStream:
             pushes.append(push_messages(calls, t.subscriptions, "COARRIVESSEL", "ship", VESSEL_CALL_COLUMNS))
         if pushes:
             reduce(DataFrame.unionByName, pushes).write.mode("overwrite").parquet(
-                f"{self.cfg.output}/pushes/batch={batch_id}")
+                f"{self.cfg.output}/pushes/topic={self.cfg.topic}/batch={batch_id}")
         batch.unpersist()
 
     def start(self, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-        stream = (
-            envelope_file_stream(self.spark, self.cfg.source, files_per_batch)
-            .withWatermark("ingest_ts", self.cfg.dedupe_horizon)
-            .dropDuplicatesWithinWatermark(["msgId"])
-        )
+        stream = envelope_file_stream(self.spark, self.cfg.source, files_per_batch)
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
             "checkpointLocation", f"{self.cfg.checkpoint}/milestones-{self.cfg.topic}")
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -1,6 +1,7 @@
 """Status tables stored as a base snapshot plus one delta folder per micro-batch.
 
-A micro-batch appends only the rows that won its merge (``delta/batch=<id>``,
+A micro-batch appends only the rows that won its merge
+(``delta/topic=<topic>/batch=<id>``, so streams of several topics share a table;
 overwritten when a batch is replayed, so a retry never stores a row twice).
 Reading resolves the current row per key: the greatest time wins; equal
 non-null times cannot both have been written, and among null times (kept by
@@ -9,7 +10,6 @@ some jobs) the later batch wins. ``compact`` folds the deltas into a new base.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,16 +20,23 @@ from pyspark.sql import functions as F
 WIDE_STAGES = ("C7.1", "C6.11", "C7.6", "D6.10")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, in whatever file system it names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 class StatusTable:
     """One status table; ``key`` is its narrow key, widened by the status code on wide stages."""
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], columns: Sequence[str],
-                 base: DataFrame | None = None):
+                 base: DataFrame | None = None, topic: str = "message"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.columns = list(columns)
         self._base = base
+        self.topic = topic
 
     def _partition(self) -> list:
         wide = F.when(F.col("BIZ_STAGE_NO").isin(*WIDE_STAGES), F.col("BIZ_STATUS_CODE"))
@@ -39,11 +46,14 @@ class StatusTable:
     def delta_root(self) -> str:
         return f"{self.root}/delta"
 
-    def _deltas(self) -> DataFrame | None:
-        if not os.path.isdir(self.delta_root) or not any(
-                n.startswith("batch=") for n in os.listdir(self.delta_root)):
+    def _deltas(self, before_batch: int | None) -> DataFrame | None:
+        """Stored rows of all topics; of this table's own topic only those before ``before_batch``."""
+        if not path_exists(self.spark, self.delta_root):
             return None
-        return self.spark.read.parquet(self.delta_root).select(*self.columns, F.col("batch").cast("long").alias("_batch"))
+        stored = self.spark.read.parquet(self.delta_root)
+        if before_batch is not None:
+            stored = stored.where((F.col("topic") != self.topic) | (F.col("batch") < before_batch))
+        return stored.select(*self.columns, F.col("batch").cast("long").alias("_batch"))
 
     def base(self) -> DataFrame:
         if self._base is not None:
@@ -53,13 +63,11 @@ class StatusTable:
     def current(self, before_batch: int | None = None) -> DataFrame:
         """The table as it stands: one row per key.
 
-        With ``before_batch`` only deltas of earlier batches count: the state a
-        (re)processed batch must merge into.
+        With ``before_batch`` only earlier batches of the own topic count, beside
+        all of the others: the state a (re)processed batch must merge into.
         """
         rows = self.base().withColumn("_batch", F.lit(-1).cast("long"))
-        deltas = self._deltas()
-        if deltas is not None and before_batch is not None:
-            deltas = deltas.where(F.col("_batch") < before_batch)
+        deltas = self._deltas(before_batch)
         if deltas is None:
             return rows.drop("_batch")
         w = Window.partitionBy(*self._partition()).orderBy(F.col("BIZ_TIME").desc_nulls_last(), F.col("_batch").desc())
@@ -68,7 +76,8 @@ class StatusTable:
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
         """Write the rows a batch stored; a replayed batch overwrites its own folder."""
-        rows.select(*self.columns).write.mode("overwrite").parquet(f"{self.delta_root}/batch={batch_id}")
+        rows.select(*self.columns).write.mode("overwrite").parquet(
+            f"{self.delta_root}/topic={self.topic}/batch={batch_id}")
 
     def compact(self, target: str) -> None:
         """Write the current table as a new base snapshot at ``target``."""
@@ -84,9 +93,7 @@ class UpsertTable(StatusTable):
 
     def current(self, before_batch: int | None = None) -> DataFrame:
         rows = self.base().withColumn("_batch", F.lit(-1).cast("long"))
-        deltas = self._deltas()
-        if deltas is not None and before_batch is not None:
-            deltas = deltas.where(F.col("_batch") < before_batch)
+        deltas = self._deltas(before_batch)
         if deltas is None:
             return rows.drop("_batch")
         w = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
