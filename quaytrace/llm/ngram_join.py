@@ -20,6 +20,10 @@ from quaytrace.sources.tables import read_table
 MISS = 1e-6
 # Bytes kept of a shingle's hash where sets are compared.
 _STORED = 6
+# Filter groups of more open members are searched by their rarest shingles.
+CROWD = 32
+# Cells in which the shingles of such groups are counted to find the rare ones.
+_CELLS = 1 << 20
 
 
 def filter_shape(percent: int) -> tuple[int, int]:
@@ -108,14 +112,60 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def _open_groups(members: DataFrame) -> tuple[DataFrame, int, float, float]:
     """Members of filter groups that hold several components; their number, that of pairs across, and of components."""
+    members = members.drop("crowded")
     groups = members.groupBy("band", "component").agg(F.count("*").alias("n")).groupBy("band").agg(
         F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("inner"), F.count("*").alias("parts")).where("parts > 1")
     kept = staged(members.join(groups.select("band", ((F.col("all") * F.col("all") - F.col("inner")) / 2 / F.col("all")).alias("across"),
-                                             (F.col("parts") / F.col("all")).alias("parts")), "band"))
+                                             (F.col("parts") / F.col("all")).alias("parts"),
+                                             (F.col("all") > CROWD).alias("crowded")), "band"))
     rows, pairs, parts = kept.agg(F.count("*"), F.sum("across"), F.sum("parts")).first()
     return kept.drop("across", "parts"), rows, pairs or 0, parts or 0
 
 
+def _cells(batches):
+    for batch in batches:
+        tokens = [_unpack(x.as_py()) % np.uint64(_CELLS) for x in batch.column("set")]
+        cells, counts = np.unique(np.concatenate([np.zeros(0, np.uint64), *tokens]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(_signed(cells)), pa.array(counts)], ["cell", "n"])
+
+
+def _rarest(batches, counts, percent: int):
+    """The shingles of each set that a similar set can't lack altogether, rarest first.
+
+    ``rest`` is the number of shingles from this one on.
+    """
+    counts = counts.value
+    for batch in batches:
+        for i, stored in enumerate(batch.column("set")):
+            tokens = _unpack(stored.as_py())
+            order = np.lexsort((tokens, counts[tokens % np.uint64(_CELLS)]))
+            prefix = tokens[order[: len(tokens) - -(-percent * len(tokens) // 100) + 1]]
+            row = batch.slice(i, 1).select(["id", "component"]).take(pa.array(np.zeros(len(prefix), np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*row.columns, pa.array(np.full(len(prefix), len(tokens))), pa.array(len(tokens) - np.arange(len(prefix))),
+                 pa.array(_signed(prefix))], ["id", "component", "grams", "rest", "token"])
+
+
+def _rare_postings(crowd: DataFrame, percent: int) -> DataFrame:
+    """``id, component, grams, rest, token`` for the rarest shingles of each set in ``crowd``.
+
+    Any order of all shingles keeps this filter free of misses, so counts by
+    hash cell do: a table of fixed size, whatever the input.
+    """
+    counted = crowd.select("set").mapInArrow(_cells, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(_CELLS, np.int64)
+    counts[counted["cell"].to_numpy()] = counted["n"].to_numpy()
+    return crowd.mapInArrow(partial(_rarest, counts=crowd.sparkSession.sparkContext.broadcast(counts), percent=percent),
+                            "id long, component long, grams long, rest long, token long")
+
+
+def _pairs(postings: DataFrame, shared: str, fits: str) -> DataFrame:
+    """Pairs of different components that have a value of ``shared`` in common and meet ``fits``."""
+    x, y = postings.alias("x"), postings.alias("y")
+    return x.join(y, shared).where("x.component < y.component").where(fits).select(
+        F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def _merge(members: DataFrame, labels: DataFrame, links: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Join the components that ``links`` connect."""
     ends = links
@@ -148,8 +198,10 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
     *Verification.* Equal sets are first reduced to one. Only connections
     matter, so pairs already connected are not looked at again: in each round
     every document meets one member of each of its groups, which joins a large
-    group of near copies in a few rounds of linear size. All pairs
-    left between different components are then compared in full.
+    group of near copies in a few rounds of linear size. Pairs left between
+    different components are then compared in full. In large filter groups,
+    whose members may all be a little less similar than asked for, a pair must
+    also share one of its rarest shingles, which every linked pair does.
 
     Returns the key columns (see ``keyed``), ``doc_id, n_shingles, component_id``
     (the smallest ``doc_id`` of the group) and ``kept``, which is true for one
@@ -185,12 +237,16 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
         pairs = met.select(F.col("other.id").alias("a"), F.col("id").alias("b")).distinct()
         members, labels = _merge(members, labels, staged(_verified(pairs, sets, percent)))
         members, size, across, parts = _open_groups(members)
-        if parts > 0.98 * before:  # what is left hardly links
+        if parts > 0.95 * before:  # what is left hardly links
             break
-    x, y = members.alias("x"), members.alias("y")
-    pairs = x.join(y, "band").where("x.component < y.component").where(
-        f"100 * least(x.grams, y.grams) >= {percent} * greatest(x.grams, y.grams)").select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    pairs = _pairs(members.where("not crowded"), "band",
+                   f"100 * least(x.grams, y.grams) >= {percent} * greatest(x.grams, y.grams)")
+    crowd = staged(sets.join(members.where("crowded").select("id", "component").distinct(), "id"))
+    if not crowd.isEmpty():
+        # From their first common shingle on, both sets must hold enough for the overlap.
+        pairs = pairs.unionAll(_pairs(staged(_rare_postings(crowd, percent)), "token",
+                                      f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.grams + y.grams)"))
+    pairs = staged(pairs.distinct())
     _, labels = _merge(members, labels, staged(_verified(pairs, sets, percent)))
 
     classes = staged(classes.join(labels, "id", "left").select(*same, F.coalesce("component", "id").alias("component")))
