@@ -153,9 +153,9 @@ def language_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, cha
     share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, documents / n))])
     drawn = rows.where(F.pmod("draw", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
     samples = {k: "" for k in counts}
-    for row in drawn.select("lang", F.left("text", F.lit(characters)).alias("text"), "draw").orderBy("lang", "draw", "text").collect():
+    for row in drawn.select("lang", F.left("text", F.lit(characters // 24)).alias("text"), "draw").orderBy("lang", "draw", "text").collect():
         if len(samples[row["lang"]]) < characters:
-            samples[row["lang"]] += " " + row["text"][: characters // 24]
+            samples[row["lang"]] += " " + row["text"]
     return {k: v[:characters] for k, v in samples.items() if v.strip()}
 
 
