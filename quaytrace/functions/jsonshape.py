@@ -8,6 +8,20 @@ from pyspark.sql import functions as F
 from quaytrace.functions.ids import _col
 
 
+STRICT = {"allowSingleQuotes": "false"}
+
+# From the last number on: whole strings and other marks, then the next number.
+_NEXT_NUMBER = (
+    r'\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=[\s,}\]])"
+)
+
+
+def quoted_numbers(c: Column | str) -> Column:
+    """The JSON text with every number as a string, so that parsing keeps how it was written."""
+    return F.regexp_replace(_col(c), _NEXT_NUMBER, '$1"$2"')
+
+
 def _stripped(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
@@ -25,12 +39,13 @@ def looks_like_json_container(c: Column | str) -> Column:
 def json_kind(c: Column | str) -> Column:
     """``'object'``, ``'array'``, ``'scalar'`` or null when the text is not strict JSON.
 
-    Duplicate keys are allowed, as in RFC 8259.
+    Duplicate keys are allowed, as in RFC 8259. Single quotes and bare control
+    characters in strings are not.
     """
     c = _col(c)
     s = _stripped(c)
-    is_object = s.startswith("{") & s.endswith("}") & F.json_object_keys(c).isNotNull()
-    is_array = s.startswith("[") & s.endswith("]") & F.json_array_length(c).isNotNull()
+    is_object = s.startswith("{") & s.endswith("}") & F.from_json(c, "map<string,string>", STRICT).isNotNull()
+    is_array = s.startswith("[") & s.endswith("]") & F.from_json(c, "array<string>", STRICT).isNotNull()
     first = F.substring(s, 1, 1)
     is_scalar = (
         ~first.isin("{", "[")

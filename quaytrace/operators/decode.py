@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quaytrace.functions.jsonshape import looks_like_json_container
+from quaytrace.functions.jsonshape import STRICT, looks_like_json_container, quoted_numbers
 
 CORRUPT = "_corrupt_record"
 
@@ -98,7 +98,7 @@ ARRAY_TYPES = ("COARRI", "COSTCO", "COSTRP", "IFTVGM")
 
 def parse_object(env: DataFrame, schema: str, out: str = "p") -> DataFrame:
     """Parse object payloads; keeps only rows that decoded cleanly."""
-    parsed = env.withColumn(out, F.from_json("parseData", schema, {"mode": "PERMISSIVE"}))
+    parsed = env.withColumn(out, F.from_json("parseData", schema, STRICT))
     ok = (
         F.col(out).isNotNull()
         & F.col(f"{out}.{CORRUPT}").isNull()
@@ -110,7 +110,7 @@ def parse_object(env: DataFrame, schema: str, out: str = "p") -> DataFrame:
 
 def parse_array(env: DataFrame, schema: str, out: str = "p") -> DataFrame:
     """Parse array payloads (a lone object counts as one element); drops bad payloads."""
-    parsed = env.withColumn(out, F.from_json("parseData", schema))
+    parsed = env.withColumn(out, F.from_json("parseData", schema, STRICT))
     return parsed.where(F.col(out).isNotNull() & looks_like_json_container("parseData"))
 
 
@@ -119,7 +119,7 @@ def parse_change_row(env: DataFrame, out: str = "m") -> DataFrame:
 
     A repeated key keeps both entries in the map and lookups return the first.
     """
-    parsed = env.withColumn(out, F.from_json("parseData", CHANGE_ROW_SCHEMA))
+    parsed = env.withColumn(out, F.from_json(quoted_numbers("parseData"), CHANGE_ROW_SCHEMA, STRICT))
     ok = F.col(out).isNotNull() & looks_like_json_container("parseData") & F.ltrim(
         F.col("parseData")
     ).startswith("{")
