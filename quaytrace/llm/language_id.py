@@ -193,9 +193,12 @@ def held_out(parts: int, part: int) -> Column:
 
 
 def drop_undetermined(docs: DataFrame) -> DataFrame:
-    """``docs`` without texts whose language can't be told; all columns stay."""
+    """``docs`` without texts whose language can't be told; all columns stay.
+
+    Where no row has a ``lang``, all texts with letters count as one language.
+    """
     into, score = free_names(docs, "lang_pred", "score")
-    known = identified(docs, language_samples(docs.select("lang", "text")), into, score)
+    known = identified(docs, language_samples(docs.select("lang", "text")) or {"any": ""}, into, score)
     return known.where(F.col(into) != UNDETERMINED).select(*docs.columns)
 
 
