@@ -11,12 +11,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytrace.llm.staging import extended, free_names
+from quaytrace.llm.staging import extended, free_names, staged
 from quaytrace.llm.textgrams import slices
 from quaytrace.sources.tables import read_table
 
 # Characters of labelled text that each language's automaton holds, and
-# documents per language that they are drawn from.
+# different documents per language that they are drawn from.
 SAMPLE_CHARACTERS = 24_000
 SAMPLE_DOCUMENTS = 200
 # Texts are parsed in stretches of at most this many symbols, side by side.
@@ -140,23 +140,44 @@ class CrossParser:
         return languages, scores
 
 
+def _piece_length(lengths: list[int], characters: int) -> int:
+    """Longest piece that can be taken of each text without going over ``characters``; a space goes with each."""
+    longest = 0
+    for done, length in enumerate(sorted(lengths)):
+        longest = min(length, characters // (len(lengths) - done) - 1)
+        if longest < length:
+            break
+        characters -= length + 1
+    return max(0, longest)
+
+
 def language_samples(labelled: DataFrame, documents: int = SAMPLE_DOCUMENTS, characters: int = SAMPLE_CHARACTERS) -> dict[str, str]:
     """Up to ``characters`` of text for each ``lang`` of ``labelled``.
 
-    About ``documents`` documents of each language are drawn by a hash of their
-    text, however many it has, so what reaches the driver does not grow.
+    About ``documents`` different texts of each language are drawn by their
+    hash, however many it has, so what reaches the driver does not grow. Each
+    gives one piece from anywhere in it. Pieces are as long as it takes to fill
+    the sample, the same for all texts but those that are shorter.
     """
     rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("draw"))
-    counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    counts = {r["lang"]: r["count"] for r in rows.select("lang", "draw").distinct().groupBy("lang").count().collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, documents / n))])
-    drawn = rows.where(F.pmod("draw", F.lit(1_000_003)) < share[F.col("lang")] * 1_000_003)
+
+    def by_language(values: dict) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("lang")]
+
+    share = by_language({k: min(1.0, documents / n) for k, n in counts.items()})
+    drawn = staged(rows.where(F.pmod("draw", F.lit(1_000_003)) < share * 1_000_003).distinct())
+    lengths: dict[str, list[int]] = {k: [] for k in counts}
+    for row in drawn.select("lang", F.length("text").alias("length")).collect():
+        lengths[row["lang"]].append(row["length"])
+    piece = by_language({k: _piece_length(v, characters) for k, v in lengths.items()})
+    start = F.pmod(F.xxhash64("draw"), F.greatest(F.length("text") - piece, F.lit(0)) + 1).cast("int") + 1
     samples = {k: "" for k in counts}
-    for row in drawn.select("lang", F.left("text", F.lit(characters // 24)).alias("text"), "draw").orderBy("lang", "draw", "text").collect():
-        if len(samples[row["lang"]]) < characters:
-            samples[row["lang"]] += " " + row["text"]
-    return {k: v[:characters] for k, v in samples.items() if v.strip()}
+    for row in drawn.select("lang", F.substring("text", start, piece).alias("text"), "draw").orderBy("lang", "draw", "text").collect():
+        samples[row["lang"]] += " " + row["text"]
+    return {k: v for k, v in samples.items() if v.strip()}
 
 
 def _identify(batches, parser, into: str, score: str):
