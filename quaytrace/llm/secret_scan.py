@@ -14,14 +14,17 @@ KINDS = ("assign", "access", "hex", "random")
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
-# Tokens of 16 characters on that mix digits with letters, whole, with any padding.
+# Tokens of 16 characters on, whole, with any padding, that mix digits with letters
+# or, as words do not, have small letters and a capital right after a letter.
 _BODY = "A-Za-z0-9+/_-"
-TOKEN = rf"(?<![{_BODY}])(?=[{_BODY}]*[0-9])(?=[{_BODY}]*[A-Za-z])[{_BODY}]{{16,}}+={{0,2}}"
+TOKEN = (rf"(?<![{_BODY}])(?=[{_BODY}]{{16}})(?:(?=[{_BODY}]*[0-9])(?=[{_BODY}]*[A-Za-z])"
+         rf"|(?=[{_BODY}]*[a-z])(?=[{_BODY}]*[A-Za-z][A-Z]))[{_BODY}]++={{0,2}}")
 # Shortest secret value of an assignment.
 SHORTEST_VALUE = 12
 
 # Lengths at which the classes of tokens start. Each class has a false-discovery
-# control of its own, since the tests tell more about longer tokens.
+# control of its own, since the tests tell more about longer tokens. Tokens
+# without digits, many of which are names in code, have classes apart.
 LENGTHS = (16, 20, 28, 40, 64, 128)
 # Share of wrongly dismissed tokens among all that are dismissed as not random.
 FALSE_SHARE = 0.05
@@ -62,9 +65,10 @@ def _tested(tokens: str) -> Column:
     """Adds to each token its length and the chance of looking so ordered if it were random.
 
     The encoding is the smallest alphabet that fits: hexadecimal, base 32,
-    letters of one case with digits, or base 64. *Uniformity*: chi-squared over
-    the alphabet, from the number of equal pairs. *Runs*: changes between
-    digits and other characters against their number in random order. *Serial
+    letters of one case with digits, letters of both cases, or base 64.
+    *Uniformity*: chi-squared over the alphabet, from the number of equal pairs.
+    *Runs*: changes between digits (capitals, where there are no digits) and
+    other characters against their number in random order. *Serial
     correlation* of neighbouring character codes. The chance is that of the most
     telling test, times three for having tried as many.
     """
@@ -72,27 +76,32 @@ def _tested(tokens: str) -> Column:
         transform(filter(split(rtrim('=', t.token), ''), c -> c != ''), c -> ascii(c)) as codes,
         case when rtrim('=', t.token) rlike '^([0-9a-f]+|[0-9A-F]+)$' then 16D
              when rtrim('=', t.token) rlike '^[A-Z2-7]+$' then 32D
-             when rtrim('=', t.token) rlike '^([0-9a-z]+|[0-9A-Z]+)$' then 36D else 64D end as letters))"""
-    counted = f"""transform({coded}, t -> struct(t.start as start, t.end as end, t.letters as letters,
+             when rtrim('=', t.token) rlike '^([0-9a-z]+|[0-9A-Z]+)$' then 36D
+             when t.token rlike '[0-9]' then 64D else 52D end as letters,
+        not t.token rlike '[0-9]' as no_digits))"""
+    def marked(code: str) -> str:
+        return f"if(t.no_digits, {code} between 65 and 90, {code} between 48 and 57)"
+
+    counted = f"""transform({coded}, t -> struct(t.start as start, t.end as end, t.letters as letters, t.no_digits as no_digits,
         cast(size(t.codes) as double) as n,
         aggregate(array_distinct(t.codes), 0D, (s, c) -> s + power(size(filter(t.codes, x -> x = c)), 2)) as squares,
-        cast(size(filter(t.codes, c -> c < 58 and c > 47)) as double) as digits,
+        cast(size(filter(t.codes, c -> {marked('c')})) as double) as digits,
         1D + aggregate(zip_with(slice(t.codes, 1, size(t.codes) - 1), slice(t.codes, 2, size(t.codes)),
-            (a, b) -> int((a between 48 and 57) != (b between 48 and 57))), 0, (s, x) -> s + x) as runs,
+            (a, b) -> int({marked('a')} != {marked('b')})), 0, (s, x) -> s + x) as runs,
         aggregate(t.codes, 0D, (s, c) -> s + c) / size(t.codes) as mean, t.codes as codes))"""
-    summed = f"""transform({counted}, t -> struct(t.start as start, t.end as end, t.n as n, t.runs as runs,
+    summed = f"""transform({counted}, t -> struct(t.start as start, t.end as end, t.n as n, t.no_digits as no_digits, t.runs as runs,
         (t.squares * t.letters / t.n - t.n - (t.letters - 1)) / sqrt(2 * (t.letters - 1) * (1 - 1 / t.n)) as uneven,
         2 * t.digits * (t.n - t.digits) / t.n as mixed,
         aggregate(zip_with(slice(t.codes, 1, size(t.codes) - 1), slice(t.codes, 2, size(t.codes)),
             (a, b) -> (a - t.mean) * (b - t.mean)), 0D, (s, x) -> s + x)
             / greatest(1D, aggregate(t.codes, 0D, (s, c) -> s + power(c - t.mean, 2))) * sqrt(t.n) as serial))"""
     runs = "abs(t.runs - t.mixed - 1) / sqrt(greatest(0.05D, t.mixed * (t.mixed - 1) / (t.n - 1)))"
-    return F.expr(f"""transform({summed}, t -> struct(t.start as start, t.end as end, int(t.n) as n,
+    return F.expr(f"""transform({summed}, t -> struct(t.start as start, t.end as end, int(t.n) as n, t.no_digits as no_digits,
         least(1D, 3 * least({_tail('t.uneven')}, 2 * {_tail(runs)}, 2 * {_tail('abs(t.serial)')})) as chance))""")
 
 
-def _length_class(n: Column) -> Column:
-    return F.size(F.filter(F.array(*map(F.lit, LENGTHS)), lambda x: x <= n))
+def _class(n: Column, no_digits: Column) -> Column:
+    return F.size(F.filter(F.array(*map(F.lit, LENGTHS)), lambda x: x <= n)) + F.when(no_digits, len(LENGTHS) + 1).otherwise(0)
 
 
 def _cell(chance: Column) -> Column:
@@ -100,13 +109,13 @@ def _cell(chance: Column) -> Column:
 
 
 def _dismissal(tokens: DataFrame) -> dict[int, int]:
-    """For each length class, the first histogram cell whose tokens are dismissed as not random.
+    """For each class, the first histogram cell whose tokens are dismissed as not random.
 
     Benjamini and Hochberg's procedure on the counted cells, with every chance
     read as the largest of its cell.
     """
     counts: dict[int, dict[int, int]] = {}
-    for row in tokens.groupBy(_length_class(F.col("n")).alias("size"), _cell(F.col("chance")).alias("cell")).count().collect():
+    for row in tokens.groupBy(_class(F.col("n"), F.col("no_digits")).alias("size"), _cell(F.col("chance")).alias("cell")).count().collect():
         counts.setdefault(row["size"], {})[row["cell"]] = row["count"]
     limits = {}
     for size, cells in counts.items():
@@ -134,7 +143,7 @@ def secret_spans(docs: DataFrame) -> DataFrame:
         "assign": _spans(ASSIGN, F.col("text").rlike(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""), group=2),
         "access": _spans(ACCESS, F.contains("text", F.lit("AKIA"))),
         "hex": _spans(HEX, F.col("text").rlike(HEX)),
-        "random": _spans(TOKEN, F.col("text").rlike("[0-9]") & F.col("text").rlike(TOKEN)),
+        "random": _spans(TOKEN, F.col("text").rlike(TOKEN)),
     }
     found = rows.select("doc_id", *[s.alias(k) for k, s in spans.items()])
     bare = {k: F.transform(k, lambda x: F.struct(x["start"], x["end"])) for k in KINDS[:-1]}
@@ -143,8 +152,8 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     found = staged(found.select("doc_id", *[s.alias(k) for k, s in bare.items()], apart.alias("tokens")).withColumn(
         "tokens", _tested("tokens")))
     limits = _dismissal(found.select(F.inline("tokens")))
-    limit = F.array(*[F.lit(limits.get(i, _LAST + 1)) for i in range(len(LENGTHS) + 1)])
-    random = F.filter("tokens", lambda t: _cell(t["chance"]) < F.get(limit, _length_class(t["n"])))
+    limit = F.array(*[F.lit(limits.get(i, _LAST + 1)) for i in range(2 * len(LENGTHS) + 2)])
+    random = F.filter("tokens", lambda t: _cell(t["chance"]) < F.get(limit, _class(t["n"], t["no_digits"])))
     return found.select("doc_id", *KINDS[:-1], F.transform(random, lambda x: F.struct(x["start"], x["end"])).alias("random"))
 
 
