@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +52,20 @@ NOTICES = {
 }
 
 
+# Paragraphs of license texts, one file for each label. Those that the GNU
+# licenses have in common are under gpl.
+TEXTS = Path(__file__).with_name("license_texts")
+
+
+def _paragraphs() -> list[tuple[str, str]]:
+    """Every stored paragraph with its label."""
+    return [(text, path.stem) for path in sorted(TEXTS.glob("*.txt")) for text in path.read_text("utf-8").split("\n\n")]
+
+
 def _template_rows() -> list[tuple[int, int, int, bool, str, int]]:
     """``gram, template, place, phrase, label, size`` for every hash of every template."""
     rows = []
-    for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items()]):
+    for number, (text, label) in enumerate([*PHRASES.items(), *NOTICES.items(), *_paragraphs()]):
         grams = gram_hashes(words(pa.array([text]), ALPHANUMERIC).hashes, GRAM).view(np.int64)
         rows += [(int(g), number, place, text in PHRASES, label, len(grams)) for place, g in enumerate(grams)]
     return rows
