@@ -266,6 +266,26 @@ def drop_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     return rows.join(kept.select(*key), key, "left_semi").select(*docs.columns)
 
 
+def similar_counts(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_links`` for each row: how many other rows are similar, equal ones included.
+
+    All pairs of different shingle sets that share one of their rarest shingles
+    are compared, so no link is missed, also within a group.
+    """
+    kind = dict(docs.dtypes)["doc_id"]
+    rows = staged(docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(
+        partial(_sets, k=k), f"id {kind}, set binary").select(F.col("id").alias("doc_id"), "set", F.sha2("set", 256).alias("digest")))
+    sets = staged(rows.where("length(set) > 0").groupBy("digest").agg(F.first("set").alias("set"), F.count("*").alias("n")).withColumn(
+        "id", F.monotonically_increasing_id()))
+    pairs = _pairs(staged(_rare_postings(sets.select("id", F.col("id").alias("component"), "set"), percent)), "token",
+                   f"{100 + percent} * least(x.rest, y.rest) >= {percent} * (x.grams + y.grams)").distinct()
+    links = staged(_verified(pairs, sets, percent))
+    ends = links.select("a", "b").unionAll(links.select("b", "a"))
+    others = ends.join(sets.select(F.col("id").alias("b"), "n"), "b").groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("others"))
+    counts = sets.join(others, "id", "left").select("digest", (F.col("n") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
+    return rows.join(counts, "digest", "left").select("doc_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+
+
 def ngram_groups(spark: SparkSession, base: str) -> DataFrame:
     """Connected groups of documents that share at least 85 % of their four-word shingles."""
     groups = similar_groups(read_table(spark, base, "documents").select("doc_id", "text"), k=4, percent=85)
