@@ -17,7 +17,7 @@ SPACE = "[\\x20\\x09-\\x0D]+"
 FAN_IN = 8
 
 
-def exact_groups(docs: DataFrame, key: list[str] | None = None, fan_in: int = FAN_IN) -> DataFrame:
+def exact_groups(docs: DataFrame, key: list[str] | None = None, fan_in: int = FAN_IN, stored: bool = False) -> DataFrame:
     """The group of equal texts that each row belongs to, and the row that stays.
 
     Texts are equal when they are once white space is deleted; null reads as
@@ -34,10 +34,10 @@ def exact_groups(docs: DataFrame, key: list[str] | None = None, fan_in: int = FA
     their length and a second hash agree beside SHA-256.
 
     ``key`` names columns of ``docs`` that tell its rows apart; without it they
-    are made by ``keyed``. Returns them and ``doc_id, keep_id, group_size, kept,
+    are made by ``keyed``, which takes ``stored``. Returns them and ``doc_id, keep_id, group_size, kept,
     text_sha256``. An empty table gives an empty result.
     """
-    rows, key = (docs, key) if key else keyed(docs)
+    rows, key = (docs, key) if key else keyed(docs, stored)
     text = F.coalesce("text", F.lit(""))
     bare = F.regexp_replace(text, SPACE, "")
     leaves = staged(rows.select(
@@ -66,14 +66,14 @@ def exact_groups(docs: DataFrame, key: list[str] | None = None, fan_in: int = FA
         F.lower(F.hex("digest")).alias("text_sha256"))
 
 
-def drop_exact_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows that repeat another row's text; all columns stay."""
-    rows, key = keyed(docs)
+def drop_exact_copies(docs: DataFrame, stored: bool = False) -> DataFrame:
+    """``docs`` without the rows that repeat another row's text; all columns stay. ``stored``: see ``keyed``."""
+    rows, key = keyed(docs, stored)
     kept = exact_groups(rows, key).where("kept")
     return rows.join(kept.select(*key), key, "left_semi").select(*docs.columns)
 
 
 def exact_copies(spark: SparkSession, base: str) -> DataFrame:
     """Group, survivor and digest of every document, for exact de-duplication."""
-    groups = exact_groups(read_table(spark, base, "documents"))
+    groups = exact_groups(read_table(spark, base, "documents"), stored=True)
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")

@@ -181,7 +181,8 @@ def _merge(members: DataFrame, labels: DataFrame, links: DataFrame) -> tuple[Dat
     return moved(members), staged(moved(labels))
 
 
-def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str] | None = None) -> DataFrame:
+def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str] | None = None,
+                   stored: bool = False) -> DataFrame:
     """Groups of documents connected by a Jaccard similarity of at least ``percent``.
 
     A document's set are its distinct shingles of ``k`` words, A-Z read as a-z.
@@ -207,7 +208,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
     (the smallest ``doc_id`` of the group) and ``kept``, which is true for one
     row of each group and for every document without words.
     """
-    rows, key = (docs, key) if key else keyed(docs)
+    rows, key = (docs, key) if key else keyed(docs, stored)
     types = dict(rows.dtypes)
     orders, keys = filter_shape(percent)
     marks = staged(rows.select(*key, "doc_id", "text").mapInArrow(
@@ -259,9 +260,9 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
         (F.col("head.id") == F.col("id")).alias("kept"))
 
 
-def drop_similar(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group of similar ones; all columns stay."""
-    rows, key = keyed(docs)
+def drop_similar(docs: DataFrame, k: int = 5, percent: int = 80, stored: bool = False) -> DataFrame:
+    """``docs`` with one document of each group of similar ones; all columns stay. ``stored``: see ``keyed``."""
+    rows, key = keyed(docs, stored)
     kept = similar_groups(rows, k, percent, key).where("kept")
     return rows.join(kept.select(*key), key, "left_semi").select(*docs.columns)
 
@@ -288,5 +289,6 @@ def similar_counts(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
 
 def ngram_groups(spark: SparkSession, base: str) -> DataFrame:
     """Connected groups of documents that share at least 85 % of their four-word shingles."""
-    groups = similar_groups(read_table(spark, base, "documents").select("doc_id", "text"), k=4, percent=85)
+    groups = similar_groups(read_table(spark, base, "documents").select("doc_id", "text"), k=4, percent=85,
+                            stored=True)
     return groups.select("doc_id", "n_shingles", "component_id")

@@ -24,14 +24,18 @@ def staged(frame: DataFrame) -> DataFrame:
     known size, which keeps iterative jobs from dragging along what the planner
     knows of all earlier steps. The files go when this process ends.
     """
-    spark = frame.sparkSession
+    path = new_folder(frame.sparkSession)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def new_folder(spark: SparkSession) -> str:
+    """Name of a folder, not made yet, that all executors share; what is written there goes when this process ends."""
     application = spark.sparkContext.applicationId
     if application not in _FOLDERS:
         _FOLDERS[application] = folder = f"{ensure_checkpoint_dir(spark)}/staged-{uuid.uuid4().hex}"
         atexit.register(_remove, spark, folder)
-    path = f"{_FOLDERS[application]}/{uuid.uuid4().hex}"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return f"{_FOLDERS[application]}/{uuid.uuid4().hex}"
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -49,20 +53,22 @@ def small(frame: DataFrame, rows: int = 100_000) -> DataFrame:
     return F.broadcast(frame) if frame.limit(rows + 1).count() <= rows else frame
 
 
-def keyed(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+def keyed(docs: DataFrame, stored: bool = False) -> tuple[DataFrame, list[str]]:
     """``docs`` with columns that name each row for good, and those columns' names.
 
-    Rows of Parquet files are named by file and position, which stay the same
-    whatever a later scan reads or however it is split. Other frames are staged
-    with a running number first. The names avoid the columns of ``docs``.
+    With ``stored``, the caller has read ``docs`` from Parquet files and neither
+    repeated nor combined rows since. Rows are then named by file and position, which
+    stay the same whatever a later scan reads or however it is split. Other frames
+    are staged with a running number first. The names avoid the columns of ``docs``.
     """
     names = free_names(docs, "row_file", "row_index")
-    place = {names[0]: F.xxhash64("_metadata.file_path"), names[1]: F.col("_metadata.row_index")}
-    try:
-        return docs.withColumns(place), names
-    except AnalysisException:  # not read from Parquet files
-        number = {names[0]: F.lit(0).cast("long"), names[1]: F.monotonically_increasing_id()}
-        return staged(docs.withColumns(number)), names
+    if stored:
+        try:
+            return docs.withColumns({names[0]: F.xxhash64("_metadata.file_path"), names[1]: F.col("_metadata.row_index")}), names
+        except AnalysisException:  # no files with such positions
+            pass
+    number = {names[0]: F.lit(0).cast("long"), names[1]: F.monotonically_increasing_id()}
+    return staged(docs.withColumns(number)), names
 
 
 def free_names(frame: DataFrame, *names: str) -> list[str]:
