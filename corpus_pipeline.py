@@ -28,12 +28,12 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the longest row of every group of equal texts."""
-    return drop_exact_copies(docs)
+    return drop_exact_copies(docs, stored=True)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of every group that shares 80 % of its five-word shingles."""
-    return drop_similar(docs)
+    return drop_similar(docs, stored=True)
 
 
 def source_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
