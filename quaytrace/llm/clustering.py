@@ -36,7 +36,7 @@ class Pivots:
 
     def distances(self, vectors: np.ndarray) -> np.ndarray:
         """Distance of each vector to each pivot."""
-        return np.sqrt(np.stack([squared(vectors, p) for p in self.points], 1).astype(float))
+        return np.sqrt(np.array([squared(vectors, p) for p in self.points], float).reshape(len(self.points), len(vectors)).T)
 
     def bounds(self, known: np.ndarray, centroid: np.ndarray) -> np.ndarray:
         """Numbers that the vectors' distances to ``centroid`` reach at least, after any rounding."""

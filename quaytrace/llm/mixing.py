@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from quaytrace.llm.staging import small, staged
+from quaytrace.llm.staging import free_names, small, staged
 from quaytrace.sources.tables import read_table
 
 # A word is a run of anything but ASCII white space.
@@ -95,12 +95,13 @@ def mix_plan(docs: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS) -> Data
         F.coalesce("at_threshold", F.lit(False)).alias("at_threshold")))
 
 
-def _with_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def _with_copies(docs: DataFrame, plan: DataFrame, share: str = "mix_share") -> DataFrame:
+    """``docs`` with a column ``share`` that says what the mix takes of each row."""
     draw = draw_of()
     extra = (draw < F.col("plan.threshold")) | (F.col("plan.at_threshold") & (draw == F.col("plan.threshold")))
     return docs.alias("docs").join(small(plan).alias("plan"), F.col("docs.source").eqNullSafe(F.col("plan.source"))).select(
         "docs.*", F.struct("plan.source_size", "plan.target",
-                           (F.col("plan.whole") + extra.cast("int")).cast("int").alias("copies")).alias("mix_share"))
+                           (F.col("plan.whole") + extra.cast("int")).cast("int").alias("copies")).alias(share))
 
 
 def mixed(docs: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
@@ -109,10 +110,10 @@ def mixed(docs: DataFrame, weights=WEIGHTS, most: int = MOST_REPEATS) -> DataFra
     Documents without words have no weight in the mix and stay once.
     """
     plan = mix_plan(docs, weights, most)
-    copies = F.when(words_of() == 0, 1).otherwise(F.col("mix_share.copies"))
-    rows = _with_copies(docs, plan).withColumn("mix_share", copies)
-    return rows.where("mix_share > 0").withColumn(
-        "mix_share", F.explode(F.sequence(F.lit(1), F.col("mix_share")))).select(*docs.columns)
+    share, = free_names(docs, "mix_share")
+    copies = F.when(words_of() == 0, 1).otherwise(F.col(f"{share}.copies"))
+    rows = _with_copies(docs, plan, share).withColumn(share, copies)
+    return rows.where(F.col(share) > 0).withColumn(share, F.explode(F.sequence(F.lit(1), F.col(share)))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytrace.llm.labelled import labelled_sample
+from quaytrace.llm.labelled import labelled_sample, lottery
 from quaytrace.llm.language_id import held_out
 from quaytrace.llm.staging import extended
 from quaytrace.llm.textgrams import buffers, mix, slices, words
@@ -20,6 +20,8 @@ TRAINING_DOCUMENTS = 2_000
 # Hash buckets of the embedding table, its width, and lengths of character n-grams in bytes.
 BUCKETS, WIDTH = 1 << 17, 8
 CHARACTERS = (3, 4, 5)
+# Different n-grams that a text can teach; of a longer text's, so many are drawn.
+GRAMS = 20_000
 
 
 def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,19 +50,33 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return [(h % BUCKETS).astype(np.int64) if h.dtype == np.uint64 else h for h in hashed], owners
 
 
+def _bags(batches):
+    for batch in batches:
+        bags = []
+        for text in batch.column("text"):
+            total = np.zeros(BUCKETS, np.int64)
+            for hashed, owner in zip(*features(pa.array([text.as_py()]))):
+                total += np.bincount(hashed[owner == 0], minlength=BUCKETS)
+            buckets = np.flatnonzero(total)
+            if len(buckets) > GRAMS:
+                buckets = np.sort(np.random.default_rng(len(buckets)).choice(buckets, GRAMS, replace=False))
+            shares = total[buckets] / max(1, total[buckets].sum())
+            bags.append((buckets.astype(np.int32).tobytes(), shares.astype(np.float32).tobytes()))
+        yield pa.record_batch([batch.column("turn"), batch.column("label"), pa.array([b for b, _ in bags], pa.binary()),
+                               pa.array([s for _, s in bags], pa.binary())], ["turn", "label", "buckets", "shares"])
+
+
 class Embeddings:
-    """Averaged n-gram vectors with a softmax output for two classes."""
+    """Averaged n-gram vectors with a softmax output for two classes.
 
-    def __init__(self, texts: list[str], labels: list[int], passes: int = 4, rate: float = 0.5, seed: int = 5):
+    It learns from bags: a text's n-gram buckets, and the share of each in the text.
+    """
+
+    def __init__(self, bags: list[tuple[np.ndarray, np.ndarray]], labels: list[int], passes: int = 4, rate: float = 0.5, seed: int = 5):
         rng = np.random.default_rng(seed)
         vectors = rng.uniform(-1 / WIDTH, 1 / WIDTH, (BUCKETS, WIDTH)).astype(np.float32)
         output = np.zeros((WIDTH, 2), np.float32)
         bias = np.zeros(2, np.float32)
-        bags = []
-        for text in texts:
-            every = np.concatenate([h[o == 0] for h, o in zip(*features(pa.array([text])))])
-            buckets, counts = np.unique(every, return_counts=True)
-            bags.append((buckets, (counts / max(1, len(every))).astype(np.float32)))
         for turn in range(passes):
             for i in rng.permutation(len(bags)):
                 buckets, weights = bags[i]
@@ -111,9 +127,14 @@ def scored(docs: DataFrame, model, into: str = "score") -> DataFrame:
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Embeddings:
-    """Learn ``labels.quality`` from a bounded sample of ``docs``."""
-    sample = labelled_sample(docs, labels, "quality", documents).collect()
-    return Embeddings([r["text"] for r in sample], [r["label"] for r in sample])
+    """Learn ``labels.quality`` from a bounded sample of ``docs``, whole texts of any length.
+
+    Texts are turned into n-gram counts where they are; only those pass through the driver.
+    """
+    sample = labelled_sample(docs, labels, "quality", documents).select(lottery("order").alias("turn"), "label", "text")
+    rows = sorted(sample.mapInArrow(_bags, "turn long, label int, buckets binary, shares binary").collect())
+    return Embeddings([(np.frombuffer(r["buckets"], np.int32), np.frombuffer(r["shares"], np.float32)) for r in rows],
+                      [r["label"] for r in rows])
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

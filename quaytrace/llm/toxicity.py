@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytrace.llm.labelled import labelled_sample
+from quaytrace.llm.labelled import labelled_sample, lottery
 from quaytrace.llm.language_id import held_out
 from quaytrace.llm.quality import scored
 from quaytrace.llm.textgrams import ALPHANUMERIC, buffers, prefix_hashes, words
@@ -45,44 +47,32 @@ def _known(values: np.ndarray, lexicon: np.ndarray) -> np.ndarray:
 class Toxicity:
     """Lexicon, trees and calibration learned from labelled texts.
 
-    Three fifths of the sample teach the lexicon, and one fifth, which neither
-    lexicon nor trees have seen, the isotonic calibration. ``weights`` says how
-    many documents each text stands for there.
+    Made with the learned part of the lexicon, it tells texts' features; ``learn`` adds the rest.
     """
 
-    def __init__(self, texts: list[str], labels: list[int], weights: list[float]):
-        labels = np.array(labels, float)
+    def __init__(self, learned: np.ndarray):
         self.insults = np.sort(words(pa.array(INSULTS), ALPHANUMERIC).hashes)
         self.second = np.sort(words(pa.array(SECOND_PERSON), ALPHANUMERIC).hashes)
-        turn = np.arange(len(texts)) % 5
-        self.learned = self._lexicon([t for t, k in zip(texts, turn) if k < 3], labels[turn < 3])
-        table = np.concatenate([np.zeros((0, 9)), *(self.features(pa.array([t])) for t in texts)])
-        self.trees = Trees(table[turn != 4], labels[turn != 4])
-        self.steps = isotonic(self.trees.score(table[turn == 4]), labels[turn == 4], np.array(weights, float)[turn == 4])
+        self.learned = np.sort(learned)
+
+    def learn(self, table: np.ndarray, labels: np.ndarray, weights: np.ndarray, last: np.ndarray) -> Toxicity:
+        """Grow trees on the features in ``table``; rows marked ``last`` calibrate them instead.
+
+        ``weights`` says how many documents each row stands for there.
+        """
+        self.trees = Trees(table[~last], labels[~last])
+        self.steps = isotonic(self.trees.score(table[last]), labels[last], weights[last])
+        return self
 
     @staticmethod
-    def _tokens(texts: pa.Array):
+    def tokens(texts: pa.Array):
         found = words(texts, ALPHANUMERIC)
         return found, [found.hashes, *(prefix_hashes(found, ALPHANUMERIC, n) for n in STEMS)]
 
-    def _lexicon(self, texts: list[str], labels: np.ndarray) -> np.ndarray:
-        """Words and stems that many toxic and hardly any other texts hold."""
-        seen = {1: [], 0: []}
-        for text, label in zip(texts, labels):
-            seen[int(label)].append(np.unique(np.concatenate(self._tokens(pa.array([text]))[1])))
-        if not seen[1] or not seen[0]:
-            return np.zeros(0, np.uint64)
-        tokens, counts = np.unique(np.concatenate(seen[1]), return_counts=True)
-        others, other_counts = np.unique(np.concatenate(seen[0]), return_counts=True)
-        at = np.minimum(np.searchsorted(others, tokens), len(others) - 1)
-        elsewhere = np.where(others[at] == tokens, other_counts[at], 0)
-        telling = (counts >= max(4, 0.01 * len(seen[1]))) & (counts / len(seen[1]) > 12 * (elsewhere + 0.3) / len(seen[0]))
-        return tokens[telling & (tokens > 0)]
-
     def features(self, texts: pa.Array) -> np.ndarray:
         """Dense features of each text."""
         data, offsets = buffers(texts)
-        found, tokens = self._tokens(texts)
+        found, tokens = self.tokens(texts)
         n = len(texts)
         insult = _known(found.hashes, self.insults)
         learned = np.zeros(len(insult), bool)
@@ -182,10 +172,49 @@ def isotonic(scores: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tup
     return np.array(edges), np.array([p[0] / p[1] for p in pools for _ in range(2)])
 
 
+def _token_texts(batches):
+    """Words and stems, and how many texts of each label hold them."""
+    for batch in batches:
+        for label in (0, 1):
+            texts = [t for t, k in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()) if k == label]
+            held = [np.unique(np.concatenate(Toxicity.tokens(pa.array([t]))[1])) for t in texts]
+            tokens, texts_with = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]), return_counts=True)
+            yield pa.record_batch([pa.array(tokens.view(np.int64)), pa.array(texts_with * label), pa.array(texts_with * (1 - label))],
+                                  ["token", "toxic", "other"])
+
+
+def lexicon(sample: DataFrame) -> np.ndarray:
+    """Words and stems that many toxic and hardly any other texts of ``sample`` hold."""
+    texts = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
+    if not texts.get(1) or not texts.get(0):
+        return np.zeros(0, np.uint64)
+    counts = sample.select("text", "label").mapInArrow(_token_texts, "token long, toxic long, other long").groupBy("token").agg(
+        F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    telling = counts.where((F.col("toxic") >= max(4, 0.01 * texts[1])) & (F.col("token") != 0)
+                           & (F.col("toxic") / texts[1] > 12 * (F.col("other") + 0.3) / texts[0]))
+    return np.array([r["token"] for r in telling.collect()], np.int64).view(np.uint64)
+
+
+def _featured(batches, model: Toxicity):
+    for batch in batches:
+        rows = [model.features(pa.array([t.as_py()]))[0].tolist() for t in batch.column("text")]
+        yield batch.drop_columns(["text"]).append_column("features", pa.array(rows, pa.list_(pa.float64())))
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Toxicity:
-    """Learn ``labels.toxic`` from a bounded sample of ``docs``."""
-    sample = labelled_sample(docs, labels, "toxic", documents).collect()
-    return Toxicity([r["text"] for r in sample], [r["label"] for r in sample], [r["weight"] for r in sample])
+    """Learn ``labels.toxic`` from a bounded sample of ``docs``, whole texts of any length.
+
+    Three fifths of the sample teach the lexicon, and one fifth, which neither
+    lexicon nor trees have seen, the calibration. Texts stay where they are;
+    the driver gets the telling words and nine numbers a text.
+    """
+    sample = labelled_sample(docs, labels, "toxic", documents).withColumn("turn", lottery("order"))
+    model = Toxicity(lexicon(sample.where("turn % 5 < 3")))
+    rows = sorted(sample.select("turn", "label", "weight", "text").mapInArrow(
+        partial(_featured, model=model), "turn long, label int, weight double, features array<double>").collect())
+    table = np.array([r["features"] for r in rows], float).reshape(len(rows), 9)
+    turn = np.array([r["turn"] for r in rows], np.int64)
+    return model.learn(table, np.array([r["label"] for r in rows], float), np.array([r["weight"] for r in rows], float), turn % 5 == 4)
 
 
 def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
