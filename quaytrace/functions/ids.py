@@ -55,3 +55,16 @@ def clean_id(c: Column | str) -> Column:
 def clean_imo(c: Column | str) -> Column:
     """Cleaned IMO number: like :func:`clean_id`, and every ``UN`` is removed."""
     return default_missing(F.replace(clean_text(c), F.lit("UN"), F.lit("")))
+
+
+def given_id(c: Column | str) -> Column:
+    """Cleaned identifier, ``'N/A'`` only for null or empty text; a blank one gives ``''``.
+
+    Import manifests tell a bill without a number from one whose number was left blank.
+    """
+    return clean_text(default_missing(c))
+
+
+def given_imo(c: Column | str) -> Column:
+    """Like :func:`given_id`, and every ``UN`` is removed."""
+    return F.replace(given_id(c), F.lit("UN"), F.lit(""))

@@ -26,10 +26,11 @@ from quaytrace.functions import (
     parse_tenths15,
     parse_tenths_else_first14,
 )
+from quaytrace.functions.ids import given_id, given_imo
 from quaytrace.operators.decode import DECLARATION_SCHEMA, RECEIPT_SCHEMA, parse_object
 from quaytrace.operators.dimensions import with_vessel_by_imo
 from quaytrace.operators.relation import fan_out_to_bills
-from quaytrace.operators.upkeep import RELATION_COLUMNS, apply_relation_changes
+from quaytrace.operators.upkeep import RELATION_COLUMNS, apply_relation_changes, relation_log
 from quaytrace.plans.common import (
     bill_numbers,
     fact_rule,
@@ -62,25 +63,37 @@ def declarations(t: Tables, biz_ids: Sequence[str]) -> DataFrame:
     return t.staged(key, lambda: parse_object(messages(t.port_messages, list(biz_ids)), DECLARATION_SCHEMA))
 
 
-def _receipt_head(prefix: str = "p") -> list:
+def _message_id(prefix: str):
+    """The id that declarations and receipts share; null if missing, so that it meets nothing."""
+    return F.nullif(F.col(f"{prefix}.Head.MessageID"), F.lit("")).alias("message_id")
+
+
+def _id_rules(keep_blank: bool) -> tuple:
+    """How vessel ids and other ids are cleaned: blank text is missing, or kept as ``''``."""
+    return (given_imo, given_id) if keep_blank else (clean_imo, clean_id)
+
+
+def _receipt_head(prefix: str = "p", keep_blank: bool = False) -> list:
+    imo, text = _id_rules(keep_blank)
     return [
         F.col(f"{prefix}.Head.MessageType").alias("answered_type"),
         F.col(f"{prefix}.Head.MessageID").alias("message_id_raw"),
-        default_missing(F.col(f"{prefix}.Head.MessageID")).alias("message_id"),
+        _message_id(prefix),
         F.col(f"{prefix}.Head.FunctionCode").alias("function_code"),
         parse_millis17(F.col(f"{prefix}.Head.SendTime")).alias("send_time"),
-        clean_imo(F.col(f"{prefix}.Response.BorderTransportMeans.ID")).alias("VSL_IMO_NO"),
-        clean_id(F.col(f"{prefix}.Response.BorderTransportMeans.JourneyID")).alias("VOYAGE"),
+        imo(F.col(f"{prefix}.Response.BorderTransportMeans.ID")).alias("VSL_IMO_NO"),
+        text(F.col(f"{prefix}.Response.BorderTransportMeans.JourneyID")).alias("VOYAGE"),
     ]
 
 
-def receipt_bills(r: DataFrame) -> DataFrame:
+def receipt_bills(r: DataFrame, keep_blank: bool = False) -> DataFrame:
     """One row per bill verdict: cleaned vessel, voyage, master and house, verdict code and text."""
+    _, text = _id_rules(keep_blank)
     x = r.select(*_ENV, "p", F.posexplode("p.Response.Consignment").alias("item_pos", "c"))
     return x.select(
-        *_ENV, "item_pos", *_receipt_head(),
-        clean_id("c.TransportContractDocument.ID").alias("master"),
-        clean_id("c.AssociatedTransportDocument.ID").alias("house"),
+        *_ENV, "item_pos", *_receipt_head(keep_blank=keep_blank),
+        text("c.TransportContractDocument.ID").alias("master"),
+        text("c.AssociatedTransportDocument.ID").alias("house"),
         F.col("c.ResponseType.Code").alias("code"),
         F.col("c.ResponseType.Text").alias("text"),
     )
@@ -97,28 +110,30 @@ def receipt_containers(r: DataFrame) -> DataFrame:
     )
 
 
-def _decl_head(prefix: str = "p") -> list:
+def _decl_head(prefix: str = "p", keep_blank: bool = False) -> list:
+    imo, text = _id_rules(keep_blank)
     v = f"{prefix}.Declaration.BorderTransportMeans"
     return [
-        default_missing(F.col(f"{prefix}.Head.MessageID")).alias("message_id"),
+        _message_id(prefix),
         F.col(f"{prefix}.Head.MessageID").alias("message_id_raw"),
         F.col(f"{prefix}.Head.FunctionCode").alias("decl_function_code"),
-        clean_imo(F.col(f"{v}.ID")).alias("VSL_IMO_NO"),
-        clean_id(F.col(f"{v}.JourneyID")).alias("VOYAGE"),
-        clean_id(F.col(f"{v}.Name")).alias("VSL_NAME"),
+        imo(F.col(f"{v}.ID")).alias("VSL_IMO_NO"),
+        text(F.col(f"{v}.JourneyID")).alias("VOYAGE"),
+        text(F.col(f"{v}.Name")).alias("VSL_NAME"),
         F.col(f"{v}.CompletedDateTime").alias("completed_raw"),
         F.col(f"{prefix}.Declaration.UnloadingLocation.ArrivalDate").alias("arrival_raw"),
         F.col(f"{prefix}.ExtraInfo.sender").alias("sender"),
     ]
 
 
-def declaration_bills(d: DataFrame) -> DataFrame:
+def declaration_bills(d: DataFrame, keep_blank: bool = False) -> DataFrame:
     """One row per declared consignment, keeping its container array."""
+    _, text = _id_rules(keep_blank)
     x = d.select(*_ENV, "p", F.posexplode("p.Declaration.Consignment").alias("cons_pos", "c"))
     return x.select(
-        *_ENV, "cons_pos", *_decl_head(),
-        clean_id("c.TransportContractDocument.ID").alias("master"),
-        clean_id("c.AssociatedTransportDocument.ID").alias("house"),
+        *_ENV, "cons_pos", *_decl_head(keep_blank=keep_blank),
+        text("c.TransportContractDocument.ID").alias("master"),
+        text("c.AssociatedTransportDocument.ID").alias("house"),
         F.col("c.TransportEquipment").alias("containers"),
     )
 
@@ -153,7 +168,7 @@ def mt4101_bill_events(t: Tables) -> DataFrame:
 
 def mt1101_bill_events(t: Tables) -> DataFrame:
     """Import-manifest receipt verdicts: masters at D6.1, sub-manifest house bills at D6a.3."""
-    b = receipt_bills(receipts(t, ["MT1101"]))
+    b = receipt_bills(receipts(t, ["MT1101"]), keep_blank=True)
     no_house = b.house == "N/A"
     sub_manifest = ~no_house & b.message_id_raw.startswith("D")
     b = b.where(no_house | sub_manifest)
@@ -564,44 +579,30 @@ def mt1101_relation_changes(t: Tables) -> DataFrame:
     """Relation changes from MT1101 declarations joined to their receipts.
 
     One row per declared bill and container; a consignment without a
-    container array is bulk cargo (container ``'N/A'``, ``BULK_FLAG '1'``),
-    an empty array gives nothing. The declaration's function code decides
-    the change: ``9`` upserts, ``0`` and ``5`` upsert real containers only,
-    ``3`` deletes (a bulk row deletes the whole bill), others are ignored.
-    The verdict itself is not tested.
+    container array is bulk cargo (container ``'N/A'``), an empty array gives
+    nothing. The declaration's function code decides the change: ``9`` upserts,
+    ``0`` and ``5`` upsert real containers only, ``3`` deletes (a bulk row deletes the
+    whole bill), others are ignored. The verdict itself is not tested.
     """
-    d = declaration_bills(declarations(t, ["MT1101"]))
-    r = receipt_bills(receipts(t, ["MT1101"]))
+    d = declaration_bills(declarations(t, ["MT1101"]), keep_blank=True)
+    r = receipt_bills(receipts(t, ["MT1101"]), keep_blank=True)
     j = _joined(d, r, ["message_id", "VSL_IMO_NO", "VOYAGE", "master"])
-    bulk = F.col("containers").isNull()
-    boxes = F.when(bulk, F.array(F.lit(None).cast("struct<EquipmentIdentification: struct<ID: string>>"))).otherwise(
-        F.col("containers"))
-    j = j.select("*", F.posexplode(boxes).alias("ctnr_pos", "e"))
-    j = with_vessel_by_imo(j, t.dims)
+    none = F.array(F.lit(None).cast("struct<EquipmentIdentification: struct<ID: string>>"))
+    j = j.select("*", F.posexplode(F.coalesce("containers", none)).alias("ctnr_pos", "e"))
+    j = with_vessel_by_imo(j.withColumn("CTNR_NO", given_id("e.EquipmentIdentification.ID")), t.dims)
     bl, master = bill_numbers(F.col("master"), F.col("house"))
-    fc = F.col("decl_function_code")
-    # A whole-bill delete is also a delete of the bill's bulk row, which it inserts when the bill has none.
-    kinds = (
-        F.when(fc == "9", F.array(F.lit("upsert")))
-        .when(fc.isin("0", "5") & ~bulk, F.array(F.lit("upsert")))
-        .when((fc == "3") & ~bulk, F.array(F.lit("delete")))
-        .when((fc == "3") & bulk, F.array(F.lit("bill_delete"), F.lit("delete")))
-        .otherwise(F.array().cast("array<string>"))
-    )
-    x = j.select(
+    code, bulk = F.col("decl_function_code"), F.col("CTNR_NO") == "N/A"
+    kind = F.when((code == "9") | (code.isin("0", "5") & ~bulk), "upsert").when(
+        code == "3", F.when(bulk, "bill_delete").otherwise("delete"))
+    return j.select(
         "VSL_IMO_NO", "VSL_NAME", "VOYAGE", "ACCURATE_IMONO", "ACCURATE_VSLNAME",
-        bl.alias("BL_NO"), master.alias("MASTER_BL_NO"),
-        F.when(bulk, F.lit("N/A")).otherwise(clean_id("e.EquipmentIdentification.ID")).alias("CTNR_NO"),
+        bl.alias("BL_NO"), master.alias("MASTER_BL_NO"), "CTNR_NO",
         F.lit("I").alias("I_E_MARK"), F.col("message_id_raw").alias("MESSAGE_ID"), F.col("sender").alias("SENDER_CODE"),
         F.when(bulk, F.lit("1")).otherwise(F.lit("0")).alias("BULK_FLAG"),
         F.col("r_send_time").alias("RSP_CREATE_TIME"), F.lit(None).cast("timestamp_ntz").alias("LASTUPDATEDDT"),
-        flag_deleted(fc).alias("ISDELETED"),
-        F.explode(kinds).alias("kind"),
-        F.greatest("ingest_ts", "r_ingest_ts").alias("_arrival"),
-        F.format_string("%s|%s|%08d|%08d|%08d", F.col("r_msgId"), F.col("msgId"), F.col("r_item_pos"),
-                        F.col("cons_pos"), F.coalesce(F.col("ctnr_pos"), F.lit(0))).alias("_seq"),
-    )
-    return x
+        flag_deleted(code).alias("ISDELETED"), kind.alias("kind"), F.greatest("ingest_ts", "r_ingest_ts").alias("_arrival"),
+        F.struct("r_msgId", "msgId", "r_item_pos", "cons_pos", "ctnr_pos").alias("_seq"),
+    ).where("kind is not null")
 
 
 def mt1101_relation_upkeep(spark: SparkSession, base: str) -> DataFrame:
@@ -610,6 +611,16 @@ def mt1101_relation_upkeep(spark: SparkSession, base: str) -> DataFrame:
     return apply_relation_changes(t.cargo_relation, mt1101_relation_changes(t)).select(*RELATION_COLUMNS)
 
 
+def relation_change_log(spark: SparkSession, base: str) -> DataFrame:
+    """Audit log of the relation table: every row that an import manifest wrote, revived or deleted.
+
+    First manifests and later amendments are one topic. ``streaming.runner`` appends the same log batch by batch.
+    """
+    t = Tables(spark, base)
+    t.port_messages = t.port_messages.unionByName(t.read("manifest_amendments"))
+    return relation_log(t.cargo_relation, mt1101_relation_changes(t)).drop("_arrival")
+
+
 def join_with_state_retention(spark: SparkSession, base: str, retention_minutes: int = 10) -> DataFrame:
     """MT1101 declared containers joined to their receipts only when the two arrived within
     ``retention_minutes`` of each other (rows before merging).
