@@ -17,34 +17,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bookkeeping columns every candidate row carries from its envelope.
-TRACE_COLUMNS = ["_ingest_ts", "_msgId", "_pos", "_gid"]
+# Bookkeeping columns every candidate row carries from its envelope. Where two messages make
+# a row, ``_met_ts`` is the arrival of the later one, and ``_other`` the id of the one not named by ``_msgId``.
+TRACE_COLUMNS = ["_ingest_ts", "_msgId", "_pos", "_gid", "_met_ts", "_other"]
 
 
 def with_stored_trace(stored: DataFrame) -> DataFrame:
-    """Mark stored rows: they come first among equal times."""
+    """Mark stored rows: they come first among equal times.
+
+    Rows that earlier micro-batches stored keep the trace they carry, so that they rank as in one batch.
+    """
+    if "_src" in stored.columns:
+        return stored
     return (
         stored.withColumn("_src", F.lit(0))
         .withColumn("_ingest_ts", F.lit(None).cast("timestamp"))
         .withColumn("_msgId", F.lit(None).cast("string"))
         .withColumn("_pos", F.lit(None).cast("array<int>"))
         .withColumn("_gid", F.lit(None).cast("string"))
+        .withColumn("_met_ts", F.lit(None).cast("timestamp"))
+        .withColumn("_other", F.lit(None).cast("string"))
     )
 
 
-def rank_latest(rows: DataFrame, key: Sequence[str], keep_null_times: bool = False) -> DataFrame:
-    """Keep the winning row per key of rows that carry ``_src`` and the trace columns."""
+def rank_latest(rows: DataFrame, key: Sequence[str | Column], keep_null_times: bool = False, last_null_wins: bool = False) -> DataFrame:
+    """Keep the winning row per key of rows that carry ``_src`` and the trace columns.
+
+    With ``last_null_wins``, the latest arrival (of a pair, its later message) wins where no row has a time.
+    """
     t = F.col("BIZ_TIME")
     if keep_null_times:
         # Null times lose to any real time; among null times a new row replaces the stored one.
         tie = F.when(t.isNull(), 1 - F.col("_src")).otherwise(F.col("_src"))
     else:
         tie = F.col("_src")
+    arrived = [F.when(t.isNull(), F.col("_met_ts")).desc_nulls_last()] if last_null_wins else []
     w = Window.partitionBy(*key).orderBy(
-        t.desc_nulls_last(), tie.asc(), F.col("_ingest_ts").asc_nulls_first(),
+        t.desc_nulls_last(), tie.asc(), *arrived, F.col("_ingest_ts").asc_nulls_first(),
         F.col("_msgId").asc_nulls_first(), F.col("_pos").asc_nulls_first(),
     )
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
@@ -70,6 +82,7 @@ def merge_if_newer(
     key: Sequence[str],
     columns: Sequence[str],
     keep_null_times: bool = False,
+    last_null_wins: bool = False,
 ) -> DataFrame:
     """The table after merging ``candidates`` into ``stored``, with ``columns``.
 
@@ -80,7 +93,7 @@ def merge_if_newer(
     if not keep_null_times:
         new = new.where(F.col("BIZ_TIME").isNotNull())
     old = with_stored_trace(stored.select(*columns))
-    ranked = rank_latest(old.unionByName(new), key, keep_null_times)
+    ranked = rank_latest(old.unionByName(new), key, keep_null_times, last_null_wins)
     return ranked.select(*columns)
 
 
@@ -90,6 +103,7 @@ def newer_than_stored(
     key: Sequence[str],
     columns: Sequence[str],
     keep_null_times: bool = False,
+    last_null_wins: bool = False,
 ) -> DataFrame:
     """Candidate rows that win against the stored table: what a merge writes.
 
@@ -99,9 +113,10 @@ def newer_than_stored(
     new = candidates.select(*columns, *TRACE_COLUMNS).withColumn("_src", F.lit(1))
     if not keep_null_times:
         new = new.where(F.col("BIZ_TIME").isNotNull())
-    touched = stored.select(*columns).join(new.select(*key).distinct(), list(key), "left_semi")
-    ranked = rank_latest(with_stored_trace(touched).unionByName(new), key, keep_null_times)
-    return ranked.where(F.col("_src") == 1).select(*columns, *TRACE_COLUMNS)
+    touched = with_stored_trace(stored).join(new.select(*key).distinct(), list(key), "left_semi").select(
+        *columns, *TRACE_COLUMNS, "_src", F.lit(False).alias("_new"))
+    ranked = rank_latest(touched.unionByName(new.withColumn("_new", F.lit(True))), key, keep_null_times, last_null_wins)
+    return ranked.where("_new").select(*columns, *TRACE_COLUMNS)
 
 
 def upsert_last_wins(

@@ -54,6 +54,8 @@ def with_envelope_trace(df: DataFrame, *positions: str | Column) -> DataFrame:
     pos = [F.col(p) if isinstance(p, str) else p for p in positions]
     return (
         df.withColumn("_ingest_ts", F.col("ingest_ts"))
+        .withColumn("_met_ts", F.col("ingest_ts"))
+        .withColumn("_other", F.lit(None).cast("string"))
         .withColumn("_msgId", F.col("msgId"))
         .withColumn("_gid", trace_id("msgId", "bizUniqueId", "bizId"))
         .withColumn("_pos", F.array(*[p.cast("int") for p in pos]) if pos else F.array().cast("array<int>"))
@@ -125,12 +127,12 @@ def finish(df: DataFrame, dims: Dimensions, dictionary: str | Column | None, gra
 
 
 def merged(stored: DataFrame, events: DataFrame, grain: str, stages: Sequence[str], wide: bool = False,
-           keep_null_times: bool = False) -> DataFrame:
+           keep_null_times: bool = False, last_null_wins: bool = False) -> DataFrame:
     """The status table after merging ``events``, restricted to ``stages``."""
     cols = columns_for(grain)
     old = stored.where(F.col("BIZ_STAGE_NO").isin(list(stages))).select(*cols)
     new = events.where(F.col("BIZ_STAGE_NO").isin(list(stages)))
-    return merge_if_newer(old, new, key_for(grain, wide), cols, keep_null_times)
+    return merge_if_newer(old, new, key_for(grain, wide), cols, keep_null_times, last_null_wins)
 
 
 def bill_numbers(master: Column, house: Column) -> tuple[Column, Column]:

@@ -260,7 +260,8 @@ def _receipt_trace(df: DataFrame, *positions: str) -> DataFrame:
     return df.withColumn("_ingest_ts", F.col("r_ingest_ts")).withColumn("_msgId", F.col("r_msgId")).withColumn(
         "_gid", F.concat(F.col("msgId"), F.lit("^"), F.col("bizUniqueId"), F.lit("^"), F.col("bizId"), F.lit(","),
                          F.col("r_msgId"), F.lit("^"), F.col("r_bizUniqueId"), F.lit("^"), F.col("r_bizId"))
-    ).withColumn("_pos", F.array(*[F.col(p).cast("int") for p in positions]))
+    ).withColumn("_pos", F.array(*[F.col(p).cast("int") for p in positions])).withColumn(
+        "_met_ts", F.greatest("ingest_ts", "r_ingest_ts")).withColumn("_other", F.col("msgId"))
 
 
 def _joined_receipt_rule(df: DataFrame, strict: bool) -> DataFrame:
@@ -337,18 +338,20 @@ def mt3101_bulk_gate_in_events(t: Tables) -> DataFrame:
     d = declaration_bills(declarations(t, ["MT3101"]))
     d = d.withColumn("arrival", midnight_of_date8("arrival_raw", first8=False))
     r = receipt_bills(receipts(t, ["MT3101"])).select(
-        "message_id", "master", "house", F.col("send_time").alias("r_send_time"))
+        "message_id", "master", "house", F.col("send_time").alias("time"), F.col("msgId").alias("r_msgId"),
+        F.col("ingest_ts").alias("r_ingest_ts"))
     dated = d.where(F.col("arrival").isNotNull()).withColumn("time", F.col("arrival"))
-    undated = d.where(F.col("arrival").isNull()).join(r, ["message_id", "master", "house"], "left").withColumn(
-        "time", F.col("r_send_time")).drop("r_send_time")
-    x = dated.unionByName(undated)
+    undated = d.where(F.col("arrival").isNull()).join(r, ["message_id", "master", "house"], "left")
+    x = dated.unionByName(undated, allowMissingColumns=True)
     x = with_vessel_by_imo(x, t.dims, name_fallback="VSL_NAME")
     bl, master = bill_numbers(F.col("master"), F.col("house"))
     x = x.withColumn("BL_NO", bl).withColumn("MASTER_BL_NO", master)
     x = fact_rule(x, F.col("time"), deleted=flag_deleted("decl_function_code"), dims=t.dims,
                   dictionary="port_in_status")
     x = stage(x, "C6.1s", "E_portIn_costrpBulk", "E", dims=t.dims)
-    return finish(with_envelope_trace(x, "cons_pos"), t.dims, "port_in_status", "bill")
+    x = with_envelope_trace(x, "cons_pos").withColumn("_other", F.col("r_msgId")).withColumn(
+        "_met_ts", F.greatest("ingest_ts", "r_ingest_ts"))
+    return finish(x, t.dims, "port_in_status", "bill")
 
 
 def mt3102_arrival_container_events(t: Tables) -> DataFrame:
@@ -424,9 +427,13 @@ def mt1101_container_status(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mt2101_bill_status(spark: SparkSession, base: str) -> DataFrame:
-    """Export-manifest milestone per bill and verdict code (stage C7.1, null times kept)."""
+    """Export-manifest milestone per bill and verdict code (stage C7.1, null times kept).
+
+    Where no row of a key has a time, the one whose later message arrived last stays.
+    """
     t = Tables(spark, base)
-    return merged(t.bill_status, mt2101_bill_events(t), "bill", ["C7.1"], wide=True, keep_null_times=True)
+    return merged(t.bill_status, mt2101_bill_events(t), "bill", ["C7.1"], wide=True, keep_null_times=True,
+                  last_null_wins=True)
 
 
 def mt2101_container_status(spark: SparkSession, base: str) -> DataFrame:

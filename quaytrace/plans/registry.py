@@ -28,6 +28,7 @@ class MilestoneJob:
     topic: str = "message"
     wide: bool = False
     keep_null_times: bool = False
+    last_null_wins: bool = False
     push_null_times: bool = False
     subscribe_type: str | None = None
     reads_status: bool = False
@@ -88,7 +89,7 @@ MILESTONE_JOBS: list[MilestoneJob] = [
     MilestoneJob("mt1101_bill_status", cu.mt1101_bill_events, "bill", ("D6.1", "D6a.3"), "MT1101"),
     MilestoneJob("mt1101_container_status", cu.mt1101_container_events, "ctnr", ("D6.1",), "MT1101"),
     MilestoneJob("mt2101_bill_status", cu.mt2101_bill_events, "bill", ("C7.1",), "MT2101", wide=True,
-                 keep_null_times=True, push_null_times=True, subscribe_type="I"),
+                 keep_null_times=True, last_null_wins=True, push_null_times=True, subscribe_type="I"),
     MilestoneJob("mt2101_container_status", cu.mt2101_container_events, "ctnr", ("C7.1",), "MT2101", wide=True,
                  keep_null_times=True, push_null_times=True, subscribe_type="I"),
     MilestoneJob("mt3101_bill_status", cu.mt3101_bill_events, "bill", ("C6.11",), "MT3101", wide=True),

@@ -1,20 +1,20 @@
-"""Status tables stored as a base snapshot plus one delta folder per micro-batch.
-
-A micro-batch appends only the rows that won its merge
-(``delta/topic=<topic>/batch=<id>``, so streams of several topics share a table;
-overwritten when a batch is replayed, so a retry never stores a row twice).
-Reading resolves the current row per key: the greatest time wins; equal
-non-null times cannot both have been written, and among null times (kept by
-some jobs) the later batch wins. ``compact`` folds the deltas into a new base.
+"""Tables stored as a base snapshot plus the rows that each micro-batch wrote.
+
+A micro-batch writes only the rows that it changed (``delta/batch=<id>/step=<n>``,
+overwritten when the batch is replayed, so a retry never stores a row twice).
+Reading resolves the current row per key. Batches have one order for all
+topics, so a replayed batch meets the very rows that it met at first.
+``compact`` folds the changes into a new base.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quaytrace.operators.merge import TRACE_COLUMNS, rank_latest, with_stored_trace
 
 # Stages whose rows are kept per status code (the wide key).
 WIDE_STAGES = ("C7.1", "C6.11", "C7.6", "D6.10")
@@ -26,76 +26,80 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-class StatusTable:
-    """One status table; ``key`` is its narrow key, widened by the status code on wide stages."""
+class LatestTable:
+    """A keyed table in which the latest written row stands (vessel calls, cargo relation)."""
+
+    #: What is stored with each row beside the table's columns.
+    trace: Sequence[str] = ()
 
     def __init__(self, spark: SparkSession, root: str, key: Sequence[str], columns: Sequence[str],
-                 base: DataFrame | None = None, topic: str = "message"):
+                 base: DataFrame | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.key = list(key)
         self.columns = list(columns)
         self._base = base
-        self.topic = topic
-
-    def _partition(self) -> list:
-        wide = F.when(F.col("BIZ_STAGE_NO").isin(*WIDE_STAGES), F.col("BIZ_STATUS_CODE"))
-        return [F.col(k) for k in self.key] + [wide]
 
     @property
     def delta_root(self) -> str:
         return f"{self.root}/delta"
 
-    def _deltas(self, before_batch: int | None) -> DataFrame | None:
-        """Stored rows of all topics; of this table's own topic only those before ``before_batch``."""
-        if not path_exists(self.spark, self.delta_root):
-            return None
-        stored = self.spark.read.parquet(self.delta_root)
-        if before_batch is not None:
-            stored = stored.where((F.col("topic") != self.topic) | (F.col("batch") < before_batch))
-        return stored.select(*self.columns, F.col("batch").cast("long").alias("_batch"))
-
     def base(self) -> DataFrame:
         if self._base is not None:
             return self._base.select(*self.columns)
         return self.spark.read.parquet(f"{self.root}/base").select(*self.columns)
 
-    def current(self, before_batch: int | None = None) -> DataFrame:
-        """The table as it stands: one row per key.
-
-        With ``before_batch`` only earlier batches of the own topic count, beside
-        all of the others: the state a (re)processed batch must merge into.
-        """
-        rows = self.base().withColumn("_batch", F.lit(-1).cast("long"))
-        deltas = self._deltas(before_batch)
-        if deltas is None:
-            return rows.drop("_batch")
-        w = Window.partitionBy(*self._partition()).orderBy(F.col("BIZ_TIME").desc_nulls_last(), F.col("_batch").desc())
-        both = rows.unionByName(deltas)
-        return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
-
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Write the rows a batch stored; a replayed batch overwrites its own folder."""
-        rows.select(*self.columns).write.mode("overwrite").parquet(
-            f"{self.delta_root}/topic={self.topic}/batch={batch_id}")
+    def written(self, before_batch: int | None = None, before_step: int = 0) -> DataFrame | None:
+        """Rows that batches wrote: all, or those before a step of a batch."""
+        if not path_exists(self.spark, self.delta_root):
+            return None
+        rows = self.spark.read.parquet(self.delta_root)
+        if before_batch is None:
+            return rows
+        return rows.where((F.col("batch") < before_batch) | ((F.col("batch") == before_batch) & (F.col("step") < before_step)))
+
+    def current(self, before_batch: int | None = None, before_step: int = 0) -> DataFrame:
+        """The table as it stands, one row per key; with ``before_batch``, as that step of that batch meets it."""
+        rows, new = self.base(), self.written(before_batch, before_step)
+        if new is None:
+            return rows
+        both = rows.withColumns({"batch": F.lit(-1), "step": F.lit(0)}).unionByName(new.select(*self.columns, "batch", "step"))
+        latest = Window.partitionBy(*self.key).orderBy(F.col("batch").desc(), F.col("step").desc())
+        return both.withColumn("_rn", F.row_number().over(latest)).where("_rn = 1").select(*self.columns)
+
+    def append(self, batch_id: int, rows: DataFrame, step: int = 0) -> None:
+        """Write the rows a step of a batch stored; a replayed one overwrites its own folder."""
+        rows.select(*self.columns, *self.trace).write.mode("overwrite").parquet(f"{self.delta_root}/batch={batch_id}/step={step}")
 
     def compact(self, target: str) -> None:
         """Write the current table as a new base snapshot at ``target``."""
         self.current().write.mode("overwrite").parquet(target)
 
 
-class UpsertTable(StatusTable):
-    """A table without a time guard (vessel calls): per key the row of the latest batch wins.
+class StatusTable(LatestTable):
+    """A milestone table; ``key`` is its narrow key, widened by the status code on wide stages.
 
-    Each batch writes at most one row per key (its last arrival), so ordering
-    by batch alone resolves the current row.
+    Rows keep the trace of their messages, so that they rank against later
+    ones as they would in one batch. ``last_null_wins``: see ``rank_latest``.
     """
 
-    def current(self, before_batch: int | None = None) -> DataFrame:
-        rows = self.base().withColumn("_batch", F.lit(-1).cast("long"))
-        deltas = self._deltas(before_batch)
-        if deltas is None:
-            return rows.drop("_batch")
-        w = Window.partitionBy(*self.key).orderBy(F.col("_batch").desc())
-        both = rows.unionByName(deltas)
-        return both.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "_batch")
+    trace = TRACE_COLUMNS
+
+    def __init__(self, *args, last_null_wins: bool = False, **named):
+        super().__init__(*args, **named)
+        self.last_null_wins = last_null_wins
+
+    def _partition(self) -> list[Column]:
+        wide = F.when(F.col("BIZ_STAGE_NO").isin(*WIDE_STAGES), F.col("BIZ_STATUS_CODE"))
+        return [F.col(k) for k in self.key] + [wide]
+
+    def traced(self, before_batch: int | None = None, before_step: int = 0) -> DataFrame:
+        """Like ``current``, with each row's trace, for the next merge."""
+        rows, new = with_stored_trace(self.base()), self.written(before_batch, before_step)
+        if new is None:
+            return rows
+        both = rows.unionByName(new.select(*self.columns, *self.trace, F.lit(1).alias("_src")))
+        return rank_latest(both, self._partition(), keep_null_times=True, last_null_wins=self.last_null_wins)
+
+    def current(self, before_batch: int | None = None, before_step: int = 0) -> DataFrame:
+        return self.traced(before_batch, before_step).select(*self.columns)

@@ -10,7 +10,7 @@ from quaytrace.operators.merge import merge_if_newer, newer_than_stored
 
 COLS = ["K", "BIZ_TIME", "V"]
 SCHEMA = "K string, BIZ_TIME timestamp_ntz, V string"
-CAND = SCHEMA + ", _ingest_ts timestamp, _msgId string, _pos array<int>, _gid string"
+CAND = SCHEMA + ", _ingest_ts timestamp, _msgId string, _pos array<int>, _gid string, _met_ts timestamp, _other string"
 
 
 def t(h):
@@ -19,7 +19,8 @@ def t(h):
 
 def cand(spark, rows):
     return spark.createDataFrame(
-        [(k, t(h), v, dt.datetime(2026, 3, 2, 0, 0, i), f"m{i:03d}", [0], None) for i, (k, h, v) in enumerate(rows)],
+        [(k, t(h), v, dt.datetime(2026, 3, 2, 0, 0, i), f"m{i:03d}", [0], None,
+          dt.datetime(2026, 3, 2, 0, 1, i), None) for i, (k, h, v) in enumerate(rows)],
         CAND)
 
 
@@ -57,6 +58,14 @@ def test_batch_cuts_and_replays_do_not_matter(spark):
     assert rows(table) == all_at_once
 
 
+def test_last_arrival_wins_where_no_time_is_known(spark):
+    stored = spark.createDataFrame([("a", None, "old"), ("b", t(3), "old")], SCHEMA)
+    new = cand(spark, [("a", None, "first"), ("a", None, "last"), ("b", None, "new"), ("c", None, "first"), ("c", 2, "timed"),
+                       ("c", None, "last")])
+    got = dict((r[0], r[2]) for r in rows(merge_if_newer(stored, new, ["K"], COLS, keep_null_times=True, last_null_wins=True)))
+    assert got == {"a": "last", "b": "old", "c": "timed"}
+
+
 def test_newer_than_stored_writes_only_winners(spark):
     stored = spark.createDataFrame([("a", t(5), "old"), ("b", t(5), "old")], SCHEMA)
     new = cand(spark, [("a", 4, "stale"), ("b", 6, "fresh"), ("z", 1, "insert")])

@@ -6,6 +6,7 @@ import json
 from quaytrace.operators.relation import imo_by_name_and_voyage, with_imo_from_relation
 from quaytrace.plans import changefeed
 from quaytrace.sources.tables import ENVELOPE_SCHEMA, Tables
+from quaytrace.operators.merge import with_stored_trace
 from quaytrace.streaming.tables import StatusTable
 
 DAY = dt.datetime(2026, 2, 1)
@@ -34,18 +35,21 @@ def test_empty_bill_number_stays_empty(spark, odd):
     assert [r["BL_NO"] for r in changefeed.release_bill_events(tables).collect()] == [""]
 
 
-def test_topics_share_a_status_table_on_a_uri(spark, tmp_path):
+def test_batches_of_a_status_table_on_a_uri(spark, tmp_path):
     columns = "BL_NO string, BIZ_STAGE_NO string, BIZ_STATUS_CODE string, BIZ_TIME timestamp_ntz"
     names = [c.split()[0] for c in columns.split(", ")]
 
     def rows(bill, days):
         return spark.createDataFrame([(bill, "C8.5", "1", DAY + dt.timedelta(days=days))], columns)
 
-    tables = {topic: StatusTable(spark, f"file://{tmp_path}/bills", ["BL_NO", "BIZ_STAGE_NO"], names, rows("a", 0), topic)
-              for topic in ("message", "change")}
-    tables["message"].append(0, rows("a", 1))
-    tables["change"].append(0, rows("b", 1))
-    for table in tables.values():
-        assert {(r["BL_NO"], r["BIZ_TIME"].day) for r in table.current().collect()} == {("a", 2), ("b", 2)}
-    # A batch that runs again does not see what it wrote itself.
-    assert {(r["BL_NO"], r["BIZ_TIME"].day) for r in tables["message"].current(before_batch=0).collect()} == {("a", 1), ("b", 2)}
+    def days(**cut):
+        return {(r["BL_NO"], r["BIZ_TIME"].day) for r in table.current(**cut).collect()}
+
+    table = StatusTable(spark, f"file://{tmp_path}/bills", ["BL_NO", "BIZ_STAGE_NO"], names, rows("a", 0))
+    for step, new in enumerate((rows("a", 1), rows("b", 1))):
+        table.append(0, with_stored_trace(new), step)
+    table.append(1, with_stored_trace(rows("a", 2)))
+    assert days() == {("a", 3), ("b", 2)}
+    # A batch that runs again sees neither what it wrote itself nor what came later.
+    assert days(before_batch=1) == {("a", 2), ("b", 2)} and days(before_batch=0) == {("a", 1)}
+    assert days(before_batch=0, before_step=1) == {("a", 2)}

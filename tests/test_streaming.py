@@ -1,6 +1,8 @@
 """The streaming runner over split input leaves the tables the batch jobs compute,
 also after a restart and a replayed micro-batch."""
 
+import datetime as dt
+import json
 import os
 import tempfile
 
@@ -10,7 +12,9 @@ from pyspark.sql import functions as F
 from quaytrace.plans import customs, events
 from quaytrace.plans.registry import JOBS_BY_NAME
 from quaytrace.streaming.joins import LeftJoinChangelog, sensor_stream
-from quaytrace.streaming.runner import StreamConfig, run_available
+from quaytrace.operators.upkeep import relation_log
+from quaytrace.sources.tables import ENVELOPE_SCHEMA, Tables
+from quaytrace.streaming.runner import MilestoneStream, StreamConfig, run_available
 
 
 def split(df, folder, parts, order):
@@ -27,15 +31,15 @@ def test_stream_equals_batch_after_restart(spark, data_root):
     split(pm, f"{work}/all", 3, ["ingest_ts", "msgId"])
     os.makedirs(src)
     os.rename(f"{work}/all/part1", f"{src}/part1")
-    cfg = StreamConfig(source=f"{src}/*", reference=base, output=f"{work}/out", checkpoint=f"{work}/ckpt")
+    cfg = StreamConfig(messages=f"{src}/*", reference=base, output=f"{work}/out", checkpoint=f"{work}/ckpt")
     jobs = [JOBS_BY_NAME[n] for n in ("mt4101_bill_status", "mt1101_container_status")]
     run_available(spark, cfg, jobs, files_per_batch=1)
     for part in ("part2", "part3"):
         os.rename(f"{work}/all/{part}", f"{src}/{part}")
     ms = run_available(spark, cfg, jobs, files_per_batch=1)  # restart from the checkpoint
-    # Replaying an already processed batch stores nothing new.
-    first = spark.read.parquet(f"{src}/part1")
-    ms.process_batch(first, 0)
+    # A batch that runs again after later ones changes nothing, nor does a part that is delivered twice.
+    ms.process_batch(spark.read.parquet(f"{src}/part1"), 0)
+    ms.process_batch(spark.read.parquet(f"{src}/part2"), 3)
     from quaytrace.plans import terminal
 
     got_calls, want_calls = ms.vessel.current(), terminal.coarri_vessel_status(spark, base)
@@ -47,6 +51,42 @@ def test_stream_equals_batch_after_restart(spark, data_root):
         assert got.exceptAll(want).count() == 0
         assert want.exceptAll(got).count() == 0
     assert spark.read.parquet(f"{work}/out/pushes").count() > 0
+    # The relation and its log, too, are those of the whole history.
+    relation, want = ms.relation.current(), customs.mt1101_relation_upkeep(spark, base)
+    assert relation.exceptAll(want).count() == 0 and want.exceptAll(relation).count() == 0
+    tables = Tables(spark, base)
+    log = relation_log(tables.cargo_relation, customs.mt1101_relation_changes(tables))
+    stored = spark.read.parquet(ms.log_path).select(*log.columns)
+    assert stored.exceptAll(log).count() == 0 and log.exceptAll(stored).count() == 0 and log.count() > 0
+
+
+def _envelope(number, biz, body):
+    return (f"{number:019d}", biz, "message_data", "u", "d", json.dumps(body), dt.datetime(2026, 3, 1, number))
+
+
+def test_links_of_one_batch_carry_milestones_of_the_next(spark, data_root, tmp_path):
+    """A made-up manifest adds a container to a bill; a later tally receipt for the container reaches that bill."""
+    def equipment(ctnr):
+        return {"EquipmentIdentification": {"ID": ctnr}}
+
+    def receipt(number, answered, content):
+        head = {"MessageID": "SEA_1", "MessageType": answered, "FunctionCode": "9", "SendTime": f"202603010{number}0000000"}
+        return _envelope(number, "MT9999", {"Head": head, "Response": {"BorderTransportMeans": means} | content})
+
+    means, bill, verdict = {"ID": "UN9000001", "JourneyID": "1W"}, {"TransportContractDocument": {"ID": "NEWBILL"}}, {
+        "ResponseType": {"Code": "01", "Text": "ok"}}
+    manifest = _envelope(1, "MT1101", {"Head": {"MessageID": "SEA_1", "FunctionCode": "9"}, "Declaration": {
+        "BorderTransportMeans": means, "Consignment": [bill | {"TransportEquipment": [equipment("NEWBOX")]}]}})
+    parts = [[manifest, receipt(2, "MT1101", {"Consignment": [bill | verdict]})],
+             [receipt(3, "MT5101", {"TransportEquipment": [equipment("NEWBOX") | verdict]})]]
+    cfg = StreamConfig(reference=os.path.join(data_root, "sf0.001"), output=f"{tmp_path}/out", checkpoint=f"{tmp_path}/ckpt", messages="unused")
+    ms = MilestoneStream(spark, cfg, [JOBS_BY_NAME["mt5101_tally_bill_from_container"]], vessel_calls=False)
+    for number, rows in enumerate(parts):
+        ms.process_batch(spark.createDataFrame(rows, ENVELOPE_SCHEMA), number)
+    found = ms.status["bill"].current().where("BL_NO = 'NEWBILL'").collect()
+    assert [(r.VSL_IMO_NO, r.VOYAGE, r.BIZ_STAGE_NO, r.BIZ_TIME) for r in found] == [
+        ("9000001", "1W", "D3.3m", dt.datetime(2026, 3, 1, 3))]
+    assert ms.relation.current(before_batch=0).where("BL_NO = 'NEWBILL'").count() == 0
 
 
 def test_left_join_changelog_final_state(spark, data_root):
@@ -59,7 +99,7 @@ def test_left_join_changelog_final_state(spark, data_root):
     want = events.join_left_changelog(spark, base)
     got = j.final_state()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    assert spark.read.parquet(f"{work}/out/changelog").where("op = '-'").count() >= 0
+    assert spark.read.parquet(f"{work}/out/changelog").where("op = '-'").count() > 0
 
 
 def test_sensor_stream(spark, data_root):
@@ -79,8 +119,7 @@ def test_change_feed_stream_equals_batch(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     work = tempfile.mkdtemp(prefix="run-")
     split(spark.read.parquet(f"{base}/db_changes.parquet"), f"{work}/src", 2, ["ingest_ts", "msgId"])
-    cfg = StreamConfig(source=f"{work}/src/*", reference=base, output=f"{work}/out", checkpoint=f"{work}/ckpt",
-                       topic="change")
+    cfg = StreamConfig(changes=f"{work}/src/*", reference=base, output=f"{work}/out", checkpoint=f"{work}/ckpt")
     names = ["inspection_bill_status", "inspection_container_status", "release_container_status"]
     ms = run_available(spark, cfg, [JOBS_BY_NAME[n] for n in names], files_per_batch=1)
     for name, grain, stages in (("inspection_container_status", "ctnr", ["C7.6", "D6.10"]),
