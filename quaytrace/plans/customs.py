@@ -40,6 +40,7 @@ from quaytrace.plans.common import (
     stage,
     with_envelope_trace,
 )
+from quaytrace.session import ensure_checkpoint_dir
 from quaytrace.sources.envelope import messages
 from quaytrace.sources.tables import Tables
 
@@ -612,10 +613,16 @@ def mt1101_relation_changes(t: Tables) -> DataFrame:
     ).where("kind is not null")
 
 
+def _stored_changes(t: Tables) -> DataFrame:
+    """The relation changes, computed once for the several steps that fold them."""
+    ensure_checkpoint_dir(t.spark)
+    return mt1101_relation_changes(t).checkpoint()
+
+
 def mt1101_relation_upkeep(spark: SparkSession, base: str) -> DataFrame:
     """The bill-container relation table after applying MT1101 manifest changes."""
     t = Tables(spark, base)
-    return apply_relation_changes(t.cargo_relation, mt1101_relation_changes(t)).select(*RELATION_COLUMNS)
+    return apply_relation_changes(t.cargo_relation, _stored_changes(t)).select(*RELATION_COLUMNS)
 
 
 def relation_change_log(spark: SparkSession, base: str) -> DataFrame:
@@ -625,7 +632,7 @@ def relation_change_log(spark: SparkSession, base: str) -> DataFrame:
     """
     t = Tables(spark, base)
     t.port_messages = t.port_messages.unionByName(t.read("manifest_amendments"))
-    return relation_log(t.cargo_relation, mt1101_relation_changes(t)).drop("_arrival")
+    return relation_log(t.cargo_relation, _stored_changes(t)).drop("_arrival")
 
 
 def join_with_state_retention(spark: SparkSession, base: str, retention_minutes: int = 10) -> DataFrame:

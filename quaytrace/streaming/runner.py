@@ -139,7 +139,8 @@ class MilestoneStream:
     def _update_relation(self, t: Tables, ids: DataFrame, batch_id: int) -> None:
         """Apply the manifest changes that this batch completes, and log the rows they alter."""
         changes = mt1101_relation_changes(t).withColumn("_msgId", F.col("_seq.r_msgId")).withColumn("_other", F.col("_seq.msgId"))
-        log = relation_log(t.cargo_relation, _completed(changes, ids))
+        changes = _completed(changes, ids).persist()
+        log = relation_log(t.cargo_relation, changes)
         if path_exists(self.spark, self.log_path):
             earlier = self.spark.read.parquet(self.log_path).where(F.col("batch") < batch_id).groupBy(*RELATION_KEY).agg(
                 F.max("seq").alias("_earlier"))
@@ -147,6 +148,7 @@ class MilestoneStream:
                 "seq", F.col("seq") + F.coalesce("_earlier", F.lit(0))).drop("_earlier")
         folder = f"{self.log_path}/batch={batch_id}"
         log.write.mode("overwrite").parquet(folder)
+        changes.unpersist()
         self.relation.append(batch_id, rows_after(self.spark.read.schema(log.schema).parquet(folder)))
 
     def _run_jobs(self, jobs: list[MilestoneJob], batch: DataFrame, related: DataFrame, batch_id: int, step: int) -> list[DataFrame]:
