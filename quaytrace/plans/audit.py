@@ -11,7 +11,7 @@ from quaytrace.operators.decode import ARRAY_TYPES, OBJECT_TYPES
 from quaytrace.operators.dimensions import vessel_dimension
 from quaytrace.operators.windows import tumble_count
 from quaytrace.sources.envelope import CHANGE_FEED, ENVELOPE_COLUMNS, MESSAGE_DATA, dedupe_envelopes
-from quaytrace.sources.tables import Tables
+from quaytrace.sources.tables import Tables, open_tables
 
 ENVELOPE_TABLE_COLUMNS = [
     "msgId", "topic", "bizId", "msgType", "bizUniqueId", "destination", "parseData", "ingest_ts", "ingest_date",
@@ -52,17 +52,17 @@ def envelope_table(envelopes: DataFrame) -> DataFrame:
     return out.select(*ENVELOPE_TABLE_COLUMNS)
 
 
-def envelope_ingest(spark: SparkSession, base: str) -> DataFrame:
+def envelope_ingest(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Both topics landed as one de-duplicated, validated envelope table for replay and audit.
 
     Written partitioned by ``topic`` and ``ingest_date`` (see ``streaming.runner``).
     """
-    return envelope_table(both_topics(Tables(spark, base)))
+    return envelope_table(both_topics(open_tables(spark, base)))
 
 
-def decode_rejects(spark: SparkSession, base: str) -> DataFrame:
+def decode_rejects(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Envelopes of routed types whose payload is not strict JSON or has the wrong root kind."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     routed = both_topics(t).where(
         ((F.col("msgType") == MESSAGE_DATA) & F.col("bizId").isin(*OBJECT_TYPES, *ARRAY_TYPES))
         | (F.col("bizId") == CHANGE_FEED)
@@ -83,17 +83,17 @@ def replay_records(envelopes: DataFrame) -> DataFrame:
     return envelopes.select(F.col("msgId").alias("key"), value.alias("value"))
 
 
-def message_replay(spark: SparkSession, base: str) -> DataFrame:
+def message_replay(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Every stored port message as a keyed JSON record, repeated rows kept."""
-    return replay_records(Tables(spark, base).port_messages)
+    return replay_records(open_tables(spark, base).port_messages)
 
 
-def message_count_per_window(spark: SparkSession, base: str) -> DataFrame:
+def message_count_per_window(spark: SparkSession, base: str | Tables) -> DataFrame:
     """Delivered messages (repeats included) per ten-second window of arrival time."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     return tumble_count(t.port_messages.where(F.col("msgType") == MESSAGE_DATA), "ingest_ts", "10 seconds")
 
 
-def dimension_load(spark: SparkSession, base: str) -> DataFrame:
+def dimension_load(spark: SparkSession, base: str | Tables) -> DataFrame:
     """The vessel dimension, one row per lookup by IMO number or by English name."""
-    return vessel_dimension(Tables(spark, base).dim_entries)
+    return vessel_dimension(open_tables(spark, base).dim_entries)

@@ -31,16 +31,16 @@ from quaytrace.operators.decode import (
     parse_object,
 )
 from quaytrace.sources.envelope import messages
-from quaytrace.sources.tables import Tables
+from quaytrace.sources.tables import Tables, open_tables
 
 
 def _pos(c: str) -> Column:
     return F.coalesce(F.col(c), F.lit(-1)).cast("int")
 
 
-def decode_receipts(spark: SparkSession, base: str) -> DataFrame:
+def decode_receipts(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per bill verdict and per container verdict of every receipt."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     r = parse_object(messages(t.port_messages, ["MT9999"]), RECEIPT_SCHEMA)
     head = [
         F.col("p.Head.MessageType").alias("answered_type"),
@@ -78,13 +78,13 @@ def _decl_head() -> list[Column]:
     ]
 
 
-def decode_manifests(spark: SparkSession, base: str) -> DataFrame:
+def decode_manifests(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per consignment and declared container of import and export manifests.
 
     A consignment without a container array is bulk cargo: one row with
     ``ctnr_no 'N/A'``, ``bulk`` true and ``ctnr_pos -1``.
     """
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     d = parse_object(messages(t.port_messages, ["MT1101", "MT2101"]), DECLARATION_SCHEMA)
     c = d.select("msgId", "bizId", "p", F.posexplode("p.Declaration.Consignment").alias("cons_pos", "c"))
     # A null container array explodes to one bulk row; an empty one to none.
@@ -104,9 +104,9 @@ def decode_manifests(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def decode_arrivals(spark: SparkSession, base: str) -> DataFrame:
+def decode_arrivals(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per declared bill and per declared container of arrival reports."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     d = parse_object(messages(t.port_messages, ["MT3101", "MT3102"]), DECLARATION_SCHEMA)
     common = [*_decl_head(), midnight_of_date8("p.Declaration.UnloadingLocation.ArrivalDate").alias("arrival_date")]
     bills = d.select("msgId", "bizId", "p", F.posexplode("p.Declaration.Consignment").alias("item_pos", "c")).select(
@@ -127,9 +127,9 @@ def decode_arrivals(spark: SparkSession, base: str) -> DataFrame:
     return bills.unionByName(boxes).select(*cols)
 
 
-def decode_tallies(spark: SparkSession, base: str) -> DataFrame:
+def decode_tallies(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per consignment of tally declarations; none listed gives one row with ``cons_pos -1``."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     d = parse_object(messages(t.port_messages, ["MT5101", "MT5102"]), DECLARATION_SCHEMA)
     x = d.select("msgId", "bizId", "p", F.posexplode_outer("p.Declaration.Consignment").alias("cons_pos", "c"))
     done = F.col("p.Declaration.BorderTransportMeans.CompletedDateTime")
@@ -152,9 +152,9 @@ def _bill_rows(df: DataFrame, array_col: str) -> DataFrame:
     return df.select("*", F.posexplode_outer(array_col).alias("bl_pos", "b"))
 
 
-def decode_coarri(spark: SparkSession, base: str) -> DataFrame:
+def decode_coarri(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per container and listed bill of load/discharge reports."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     d = _docs(t, "COARRI", COARRI_SCHEMA)
     c = d.select("*", F.posexplode("doc.ContainerInformation").alias("ctnr_pos", "c"))
     b = _bill_rows(c, "c.BillOfLadingInformation")
@@ -168,9 +168,9 @@ def decode_coarri(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def decode_costco(spark: SparkSession, base: str) -> DataFrame:
+def decode_costco(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per packed container and master bill of packing lists."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     d = _docs(t, "COSTCO", COSTCO_SCHEMA)
     c = d.select("*", F.posexplode("doc.HeadRecord.ContainerInformation").alias("ctnr_pos", "c"))
     b = _bill_rows(c, "c.BillOfLadingInformation")
@@ -184,9 +184,9 @@ def decode_costco(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def decode_costrp(spark: SparkSession, base: str) -> DataFrame:
+def decode_costrp(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per head record, container and master bill of gate-in reports."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     d = _docs(t, "COSTRP", COSTRP_SCHEMA)
     h = d.select("*", F.posexplode("doc.HeadRecord").alias("head_pos", "h"))
     c = h.select("*", F.posexplode("h.ContainerInformation").alias("ctnr_pos", "c"))
@@ -202,9 +202,9 @@ def decode_costrp(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def decode_vgm(spark: SparkSession, base: str) -> DataFrame:
+def decode_vgm(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per weighed container of gross-mass declarations."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     d = _docs(t, "IFTVGM", IFTVGM_SCHEMA)
     items = F.coalesce(F.col("doc.ContainerDetail1"), F.col("doc.ContainerDetail"))
     c = d.select("*", F.posexplode(items).alias("ctnr_pos", "c"))
@@ -217,9 +217,9 @@ def decode_vgm(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def decode_liftoff(spark: SparkSession, base: str) -> DataFrame:
+def decode_liftoff(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per dock record of lift-off notices."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     e = parse_object(messages(t.port_messages, ["ECL300"]), ECL300_SCHEMA)
     x = e.select("msgId", F.posexplode("p.DataInfo.DockInfoList").alias("item_pos", "i"))
     k = "i.DockInfo"
@@ -231,9 +231,9 @@ def decode_liftoff(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def change_feed_decode(spark: SparkSession, base: str) -> DataFrame:
+def change_feed_decode(spark: SparkSession, base: str | Tables) -> DataFrame:
     """One row per captured field of every change row; a repeated field keeps its first value."""
-    t = Tables(spark, base)
+    t = open_tables(spark, base)
     env = t.db_changes.where(F.col("bizId") == "ogg_data")
     from quaytrace.sources.envelope import dedupe_envelopes
 

@@ -96,3 +96,8 @@ class Tables:
         return Dimensions(*[self.staged(f"dim:{n}", lambda f=f: f) for n, f in
                             (("ship", d.ship), ("stage_nc", d.stage_by_no_code), ("stage_n", d.stage_by_no),
                              ("codes", d.codes))])
+
+
+def open_tables(spark: SparkSession, base: str | Tables) -> Tables:
+    """The tables in folder ``base``, or ``base`` itself where it is already a handle, such as one on a micro-batch."""
+    return base if isinstance(base, Tables) else Tables(spark, base)

@@ -16,7 +16,9 @@ their micro-batches have one order. Each micro-batch then, inside ``foreachBatch
 4. merges them into the status tables, storing only rows newer than the
    current ones (a semi join reads just the touched keys), then marks the cargo
    of departed vessels, also what this batch has loaded;
-5. writes the push messages of all events, gated by current subscriptions.
+5. writes the push messages of all events, gated by current subscriptions;
+6. on request, writes the decoded messages as typed tables, those that cannot be
+   decoded to a reject table, and all that were delivered as records to replay.
 
 Every write is keyed by the batch id and overwrites on replay, and a batch
 reads only the state its predecessors left, so a batch that is retried after
@@ -37,6 +39,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quaytrace.operators.merge import TRACE_COLUMNS, newer_than_stored, upsert_last_wins
 from quaytrace.operators.push import push_messages
 from quaytrace.operators.upkeep import RELATION_COLUMNS, RELATION_KEY, relation_log, rows_after
+from quaytrace.plans import audit, decoding
 from quaytrace.plans.audit import utc_date
 from quaytrace.plans.common import VESSEL_CALL_COLUMNS, VESSEL_CALL_KEY, columns_for, key_for
 from quaytrace.plans.customs import mt1101_relation_changes
@@ -48,6 +51,21 @@ from quaytrace.sources.streams import envelope_file_stream
 from quaytrace.sources.tables import Tables
 from quaytrace.streaming.tables import LatestTable, StatusTable, path_exists
 
+# Outputs of a decoding stream: typed tables, and what could not be decoded.
+DECODED = {
+    "receipts": decoding.decode_receipts,
+    "manifests": decoding.decode_manifests,
+    "arrivals": decoding.decode_arrivals,
+    "tallies": decoding.decode_tallies,
+    "coarri": decoding.decode_coarri,
+    "costco": decoding.decode_costco,
+    "costrp": decoding.decode_costrp,
+    "vgm": decoding.decode_vgm,
+    "liftoff": decoding.decode_liftoff,
+    "change_fields": decoding.change_feed_decode,
+    "rejects": audit.decode_rejects,
+}
+
 # Joined jobs need the other side from history; the rest work on one message.
 CORRELATED = {
     "mt1101_container_status": ["MT1101", "MT9999"],
@@ -72,6 +90,7 @@ class StreamConfig:
     ``reference``: folder of the stored tables (relation, dimensions, subscriptions, initial status tables).
     ``output``: folder for the landed envelopes, relation, status tables and pushes.
     ``checkpoint``: folder for stream offsets.
+    ``decoded``: also write typed tables, rejects and replay records, one folder each below ``output``.
     """
 
     reference: str
@@ -79,6 +98,7 @@ class StreamConfig:
     checkpoint: str
     messages: str | None = None
     changes: str | None = None
+    decoded: bool = False
 
 
 class MilestoneStream:
@@ -173,9 +193,20 @@ class MilestoneStream:
                 self.status[grain].append(batch_id, reduce(DataFrame.unionByName, parts), step)
         return pushes
 
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def _write_decoded(self, delivered: DataFrame, new: DataFrame, batch_id: int) -> None:
+        """Typed tables and rejects of the ``new`` messages, and every delivered one as a record to replay."""
+        t = Tables(self.spark, self.cfg.reference)
+        t.port_messages, t.db_changes = (new.where(F.col("topic") == topic).select(*ENVELOPE_COLUMNS) for topic in ("message", "change"))
+        for name, decode in DECODED.items():
+            decode(self.spark, t).write.mode("overwrite").parquet(f"{self.cfg.output}/decoded/{name}/batch={batch_id}")
+        audit.replay_records(delivered).select(F.to_json(F.struct("key", "value"))).write.mode("overwrite").text(
+            f"{self.cfg.output}/replay/batch={batch_id}")
+
+    def process_batch(self, delivered: DataFrame, batch_id: int) -> None:
         """Land, derive, merge and push one micro-batch (idempotent per batch id)."""
-        batch = self._land(batch, batch_id)
+        batch = self._land(delivered, batch_id)
+        if self.cfg.decoded:
+            self._write_decoded(delivered, batch, batch_id)
         touched = batch.select("topic", "join_key").where(F.col("join_key").isNotNull()).distinct()
         related = self._landed(F.col("batch") <= batch_id).join(touched, ["topic", "join_key"], "left_semi")
         pushes = self._run_jobs([j for j in self.jobs if not j.reads_status], batch, related, batch_id, 0)
