@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytrace.functions import clean_text
+from quaytrace.functions.flags import DELETE_WORD
 from quaytrace.functions.ids import MISSING
 from quaytrace.functions.times import parse_millis17
 from quaytrace.operators.decode import DECLARATION_SCHEMA, RECEIPT_SCHEMA, parse_object
@@ -174,3 +175,41 @@ def yard_occupancy(spark: SparkSession, base: str) -> DataFrame:
     so_far = Window.partitionBy("direction").orderBy("hour_start")
     return hours.select("direction", "hour_start", "began", "ended", F.sum(F.col("began") - F.col("ended")).over(so_far).alias("present"),
                         "mean_stay_hours")
+
+
+def sender_scorecard(spark: SparkSession, base: str) -> DataFrame:
+    """How each sender's customs manifests fare: bills, tries, acceptance at first or later, and hours until then.
+
+    Every declaration of a bill is a try. Tries and verdicts are both reduced to one row for each
+    message id and bill before they meet.
+    """
+    t = Tables(spark, base)
+    topic = t.port_messages.unionByName(t.read("manifest_amendments"))
+    sent = parse_millis17(F.col("p.Head.SendTime")).alias("sent")
+    key = ["message_type", "_id", "bill"]
+
+    def bills(rows, part, *more):
+        house, master = F.col("c.AssociatedTransportDocument.ID"), F.col("c.TransportContractDocument.ID")
+        found = rows.select("msgId", "bizId", "ingest_ts", "p", F.explode(f"p.{part}.Consignment").alias("c"))
+        return found.select("msgId", "ingest_ts", F.nullif(F.col("p.Head.MessageID"), F.lit("")).alias("_id"), sent,
+                            clean_text(F.coalesce(F.nullif(house, F.lit("")), master)).alias("bill"), *more).where("bill != ''")
+
+    declared = parse_object(messages(topic, ["MT1101", "MT2101"]), DECLARATION_SCHEMA)
+    declared = declared.where(~F.col("p.Head.FunctionCode").eqNullSafe("3"))
+    sender = F.coalesce(F.nullif(F.col("p.ExtraInfo.sender"), F.lit("")), F.lit(MISSING)).alias("sender")
+    tries = bills(declared, "Declaration", sender, F.col("bizId").alias("message_type")).distinct()
+    text = F.col("c.ResponseType.Text")
+    text = F.when(F.col("p.Head.MessageType") == "MT1101", F.coalesce(text, F.lit(""))).otherwise(text)
+    verdicts = bills(parse_object(messages(topic, ["MT9999"]), RECEIPT_SCHEMA), "Response", F.col("p.Head.MessageType").alias("message_type"),
+                     (F.col("c.ResponseType.Code") == "01").alias("passed"), (~text.contains(DELETE_WORD)).alias("stands"))
+    accepted = verdicts.where("passed and stands and _id is not null").groupBy(*key).agg(F.min("sent").alias("accepted_at")).withColumn(
+        "accepted", F.lit(1))
+    met = tries.join(accepted, key, "left")
+    per_bill = met.groupBy("message_type", "sender", "bill").agg(
+        F.count("*").alias("tries"), F.max("accepted").alias("accepted"), F.min("accepted_at").alias("accepted_at"),
+        F.min(F.struct("ingest_ts", "msgId", "accepted", "sent")).alias("first"))
+    per_bill = per_bill.withColumn("first_sent", F.col("first.sent"))
+    return per_bill.groupBy("message_type", "sender").agg(
+        F.count("*").alias("bills"), F.sum("tries").alias("tries"), F.count("accepted").alias("accepted"),
+        F.count("first.accepted").alias("accepted_first"),
+        F.avg(F.when(F.col("accepted") == 1, _hours("first_sent", "accepted_at"))).alias("mean_hours"))
