@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quaytrace.llm.staging import staged
@@ -32,28 +32,38 @@ FALSE_SHARE = 0.05
 _CELLS, _LAST = 8, 160
 
 
-def _spans(pattern: str, present: Column, group: int = 0) -> Column:
-    """Matches of ``pattern`` in ``text`` as an array of ``start, end, token``.
+def _matches(kind: str, pattern: str, present: Column, group: int = 0) -> Column:
+    """Matches of ``pattern`` in ``text``: the length of the text since the one before, their own, and the token.
 
-    Texts split at the matches give the gaps between them; running sums of both
-    lengths are the places. ``present`` is a cheap test that skips most texts.
+    ``present`` is a cheap test that skips most texts.
     """
-    rx = F.lit(pattern)
+    whole = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
     pieces = F.arrays_zip(
-        F.slice(F.split("text", pattern, -1), 1, F.size(F.regexp_extract_all("text", rx, F.lit(0)))).alias("gap"),
-        F.regexp_extract_all("text", rx, F.lit(0)).alias("all"),
-        F.regexp_extract_all("text", rx, F.lit(group)).alias("value"))
-    kind = "array<struct<start:int,end:int,token:string>>"
-    walked = F.aggregate(
-        pieces, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found")),
-        lambda sofar, x: F.struct(
-            (sofar["at"] + F.length(x["gap"]) + F.length(x["all"])).alias("at"),
-            F.concat(sofar["found"], F.array(F.struct(
-                (sofar["at"] + F.length(x["gap"])).alias("start"),
-                (sofar["at"] + F.length(x["gap"]) + F.length(x["all"])).alias("end"),
-                x["value"].alias("token")))).alias("found")))["found"]
-    return F.when(present, F.filter(walked, lambda x: F.length(x["token"]) >= (SHORTEST_VALUE if group else 0))).otherwise(
-        F.array().cast(kind))
+        F.slice(F.transform(F.split("text", pattern, -1), F.length), 1, F.size(whole)).alias("gap"),
+        F.transform(whole, F.length).alias("size"),
+        F.regexp_extract_all("text", F.lit(pattern), F.lit(group)).alias("token"))
+    return F.when(present, F.transform(pieces, lambda x: F.struct(
+        F.lit(KINDS.index(kind)).alias("kind"), x["gap"].alias("gap"), x["size"].alias("size"), x["token"].alias("token")))).otherwise(
+        F.array().cast("array<struct<kind:int,gap:int,size:int,token:string>>"))
+
+
+def _placed(found: DataFrame) -> DataFrame:
+    """``row, kind, start, end, token`` of all matches, without random tokens that overlap a span of another kind.
+
+    Places are running sums over a text's matches, and overlaps show between neighbours in
+    the order of places, so that the work grows with the number of matches.
+    """
+    marks = found.select("row", F.posexplode("matches").alias("pos", "m")).select("row", "pos", "m.*").repartition("row")
+    so_far = Window.partitionBy("row", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
+    spans = marks.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int")).withColumn(
+        "start", F.col("end") - F.col("size")).where((F.col("kind") != KINDS.index("assign")) | (F.length("token") >= SHORTEST_VALUE))
+    known = F.col("kind") != KINDS.index("random")
+    ahead = Window.partitionBy("row").orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    behind = Window.partitionBy("row").orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, 0)
+    near = spans.withColumns({"last_end": F.max(F.when(known, F.col("end"))).over(ahead),
+                              "next_start": F.min(F.when(known, F.col("start"))).over(behind)})
+    apart = (F.coalesce("last_end", F.lit(0)) <= F.col("start")) & (F.coalesce("next_start", F.col("end")) >= F.col("end"))
+    return near.where(known | apart).select("row", "kind", "start", "end", "token")
 
 
 def _tail(z: str) -> str:
@@ -66,11 +76,12 @@ def _tested(tokens: str) -> Column:
 
     The encoding is the smallest alphabet that fits: hexadecimal, base 32,
     letters of one case with digits, letters of both cases, or base 64.
-    *Uniformity*: chi-squared over the alphabet, from the number of equal pairs.
+    *Uniformity*: chi-squared over the alphabet, from the number of equal pairs, and
+    over its parts, from the shares of digits and, where both cases occur, of capitals.
     *Runs*: changes between digits (capitals, where there are no digits) and
     other characters against their number in random order. *Serial
     correlation* of neighbouring character codes. The chance is that of the most
-    telling test, times three for having tried as many.
+    telling test, times five for having tried as many.
     """
     coded = f"""transform({tokens}, t -> struct(t.start as start, t.end as end,
         transform(filter(split(rtrim('=', t.token), ''), c -> c != ''), c -> ascii(c)) as codes,
@@ -82,22 +93,30 @@ def _tested(tokens: str) -> Column:
     def marked(code: str) -> str:
         return f"if(t.no_digits, {code} between 65 and 90, {code} between 48 and 57)"
 
+    def share(count: str, expected: str) -> str:
+        return f"abs({count} - t.n * {expected}) / sqrt(t.n * {expected} * (1 - {expected}))"
+
     counted = f"""transform({coded}, t -> struct(t.start as start, t.end as end, t.letters as letters, t.no_digits as no_digits,
         cast(size(t.codes) as double) as n,
         aggregate(array_distinct(t.codes), 0D, (s, c) -> s + power(size(filter(t.codes, x -> x = c)), 2)) as squares,
         cast(size(filter(t.codes, c -> {marked('c')})) as double) as digits,
+        cast(size(filter(t.codes, c -> c between 65 and 90)) as double) as capitals,
+        exists(t.codes, c -> c between 97 and 122) as small,
         1D + aggregate(zip_with(slice(t.codes, 1, size(t.codes) - 1), slice(t.codes, 2, size(t.codes)),
             (a, b) -> int({marked('a')} != {marked('b')})), 0, (s, x) -> s + x) as runs,
         aggregate(t.codes, 0D, (s, c) -> s + c) / size(t.codes) as mean, t.codes as codes))"""
     summed = f"""transform({counted}, t -> struct(t.start as start, t.end as end, t.n as n, t.no_digits as no_digits, t.runs as runs,
         (t.squares * t.letters / t.n - t.n - (t.letters - 1)) / sqrt(2 * (t.letters - 1) * (1 - 1 / t.n)) as uneven,
         2 * t.digits * (t.n - t.digits) / t.n as mixed,
+        if(t.no_digits, 0D, {share('t.digits', "case t.letters when 32D then 6D else 10D end / t.letters")}) as numeric,
+        if(t.small and t.capitals > 0, {share('t.capitals', '26D / t.letters')}, 0D) as upper,
         aggregate(zip_with(slice(t.codes, 1, size(t.codes) - 1), slice(t.codes, 2, size(t.codes)),
             (a, b) -> (a - t.mean) * (b - t.mean)), 0D, (s, x) -> s + x)
             / greatest(1D, aggregate(t.codes, 0D, (s, c) -> s + power(c - t.mean, 2))) * sqrt(t.n) as serial))"""
     runs = "abs(t.runs - t.mixed - 1) / sqrt(greatest(0.05D, t.mixed * (t.mixed - 1) / (t.n - 1)))"
     return F.expr(f"""transform({summed}, t -> struct(t.start as start, t.end as end, int(t.n) as n, t.no_digits as no_digits,
-        least(1D, 3 * least({_tail('t.uneven')}, 2 * {_tail(runs)}, 2 * {_tail('abs(t.serial)')})) as chance))""")
+        least(1D, 5 * least({_tail('t.uneven')}, 2 * {_tail(runs)}, 2 * {_tail('abs(t.serial)')},
+            2 * {_tail('t.numeric')}, 2 * {_tail('t.upper')})) as chance))""")
 
 
 def _class(n: Column, no_digits: Column) -> Column:
@@ -139,22 +158,22 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     touch a span of another kind are left out. Only built-in functions run.
     """
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    spans = {
-        "assign": _spans(ASSIGN, F.col("text").rlike(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""), group=2),
-        "access": _spans(ACCESS, F.contains("text", F.lit("AKIA"))),
-        "hex": _spans(HEX, F.col("text").rlike(HEX)),
-        "random": _spans(TOKEN, F.col("text").rlike(TOKEN)),
-    }
-    found = rows.select("doc_id", *[s.alias(k) for k, s in spans.items()])
-    bare = {k: F.transform(k, lambda x: F.struct(x["start"], x["end"])) for k in KINDS[:-1]}
-    others = F.concat(*bare.values())
-    apart = F.filter("random", lambda t: ~F.exists(others, lambda x: (x["start"] < t["end"]) & (t["start"] < x["end"])))
-    found = staged(found.select("doc_id", *[s.alias(k) for k, s in bare.items()], apart.alias("tokens")).withColumn(
-        "tokens", _tested("tokens")))
-    limits = _dismissal(found.select(F.inline("tokens")))
+    matches = F.concat(
+        _matches("assign", ASSIGN, F.col("text").rlike(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]"""), group=2),
+        _matches("access", ACCESS, F.contains("text", F.lit("AKIA"))),
+        _matches("hex", HEX, F.col("text").rlike(HEX)),
+        _matches("random", TOKEN, F.col("text").rlike(TOKEN)))
+    found = staged(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", matches.alias("matches")))
+    is_random = F.col("kind") == KINDS.index("random")
+    spans = staged(_placed(found).select("row", "kind", "start", "end", F.when(
+        is_random, F.get(_tested("array(struct(start, end, token))"), F.lit(0))).alias("test")))
+    limits = _dismissal(spans.where(is_random).select("test.*"))
     limit = F.array(*[F.lit(limits.get(i, _LAST + 1)) for i in range(2 * len(LENGTHS) + 2)])
-    random = F.filter("tokens", lambda t: _cell(t["chance"]) < F.get(limit, _class(t["n"], t["no_digits"])))
-    return found.select("doc_id", *KINDS[:-1], F.transform(random, lambda x: F.struct(x["start"], x["end"])).alias("random"))
+    stays = ~is_random | (_cell(F.col("test.chance")) < F.get(limit, _class(F.col("test.n"), F.col("test.no_digits"))))
+    listed = spans.where(stays).groupBy("row").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("kind") == i, F.struct("start", "end")))).alias(k) for i, k in enumerate(KINDS)])
+    none = F.array().cast("array<struct<start:int,end:int>>")
+    return found.select("row", "doc_id").join(listed, "row", "left").select("doc_id", *[F.coalesce(k, none).alias(k) for k in KINDS])
 
 
 def _listed(*kinds: str) -> Column:
