@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quaytrace.functions.ids import _col
 
 
-STRICT = {"allowSingleQuotes": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # From the last number on: whole strings and other marks, then the next number.
 _NEXT_NUMBER = (
@@ -26,14 +26,24 @@ def _stripped(c: Column) -> Column:
     return F.regexp_replace(c, r"^\s+|\s+$", "")
 
 
+def _is_one_value(c: Column) -> Column:
+    """Whether nothing but white space follows the first JSON value of the text.
+
+    Parsers stop after the first value. Here the text is the first of two elements
+    of an array, and the second can only be read where the first ends with the text.
+    """
+    mark = F.crc32(c).cast("string")
+    return F.coalesce(F.get_json_object(F.concat(F.lit("["), c, F.lit(","), mark, F.lit("]")), "$[1]") == mark, F.lit(False))
+
+
 def looks_like_json_container(c: Column | str) -> Column:
-    """True when the text, without surrounding whitespace, is bracketed as an object or array.
+    """True when the text, without surrounding whitespace, is bracketed as one object or array.
 
-    A parser that stops after the first complete value would accept trailing
-    junk; this test rejects it.
+    What a parser would leave unread, such as a second document or trailing junk, makes it false.
     """
-    s = _stripped(_col(c))
-    return (s.startswith("{") & s.endswith("}")) | (s.startswith("[") & s.endswith("]"))
+    c = _col(c)
+    s = _stripped(c)
+    return ((s.startswith("{") & s.endswith("}")) | (s.startswith("[") & s.endswith("]"))) & _is_one_value(c)
 
 
 def json_kind(c: Column | str) -> Column:
@@ -51,8 +61,9 @@ def json_kind(c: Column | str) -> Column:
         ~first.isin("{", "[")
         & F.get_json_object(c, "$").isNotNull()
     ) | (s == "null")
-    return (
+    return F.when(
+        _is_one_value(c),
         F.when(is_object, F.lit("object"))
         .when(is_array, F.lit("array"))
-        .when(is_scalar, F.lit("scalar"))
+        .when(is_scalar, F.lit("scalar")),
     )

@@ -18,7 +18,8 @@ their micro-batches have one order. Each micro-batch then, inside ``foreachBatch
    of departed vessels, also what this batch has loaded;
 5. writes the push messages of all events, gated by current subscriptions;
 6. on request, writes the decoded messages as typed tables, those that cannot be
-   decoded to a reject table, and all that were delivered as records to replay.
+   decoded to a reject table, and all that were delivered as records to replay;
+7. every so many batches, writes the tables as they stand, where later batches start reading.
 
 Every write is keyed by the batch id and overwrites on replay, and a batch
 reads only the state its predecessors left, so a batch that is retried after
@@ -91,6 +92,7 @@ class StreamConfig:
     ``output``: folder for the landed envelopes, relation, status tables and pushes.
     ``checkpoint``: folder for stream offsets.
     ``decoded``: also write typed tables, rejects and replay records, one folder each below ``output``.
+    ``snapshot_every``: number of batches after which the whole tables are written anew.
     """
 
     reference: str
@@ -99,6 +101,7 @@ class StreamConfig:
     messages: str | None = None
     changes: str | None = None
     decoded: bool = False
+    snapshot_every: int = 100
 
 
 class MilestoneStream:
@@ -221,6 +224,9 @@ class MilestoneStream:
             pushes.append(push_messages(calls, t.subscriptions, "COARRIVESSEL", "ship", VESSEL_CALL_COLUMNS))
         if pushes:
             reduce(DataFrame.unionByName, pushes).write.mode("overwrite").parquet(f"{self.cfg.output}/pushes/batch={batch_id}")
+        if (batch_id + 1) % self.cfg.snapshot_every == 0:
+            for table in (self.vessel, self.relation, *self.status.values()):
+                table.compact(batch_id)
 
     def start(self, available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
         """Run the stream; ``files_per_batch`` holds for each topic."""

@@ -15,6 +15,7 @@ from quaytrace.streaming.joins import LeftJoinChangelog, sensor_stream
 from quaytrace.operators.upkeep import relation_log
 from quaytrace.sources.tables import ENVELOPE_SCHEMA, Tables
 from quaytrace.streaming.runner import MilestoneStream, StreamConfig, run_available
+from quaytrace.streaming.tables import LatestTable
 
 
 def split(df, folder, parts, order):
@@ -79,7 +80,8 @@ def test_links_of_one_batch_carry_milestones_of_the_next(spark, data_root, tmp_p
         "BorderTransportMeans": means, "Consignment": [bill | {"TransportEquipment": [equipment("NEWBOX")]}]}})
     parts = [[manifest, receipt(2, "MT1101", {"Consignment": [bill | verdict]})],
              [receipt(3, "MT5101", {"TransportEquipment": [equipment("NEWBOX") | verdict]})]]
-    cfg = StreamConfig(reference=os.path.join(data_root, "sf0.001"), output=f"{tmp_path}/out", checkpoint=f"{tmp_path}/ckpt", messages="unused")
+    cfg = StreamConfig(reference=os.path.join(data_root, "sf0.001"), output=f"{tmp_path}/out", checkpoint=f"{tmp_path}/ckpt", messages="unused",
+                       snapshot_every=1)
     ms = MilestoneStream(spark, cfg, [JOBS_BY_NAME["mt5101_tally_bill_from_container"]], vessel_calls=False)
     for number, rows in enumerate(parts):
         ms.process_batch(spark.createDataFrame(rows, ENVELOPE_SCHEMA), number)
@@ -87,6 +89,23 @@ def test_links_of_one_batch_carry_milestones_of_the_next(spark, data_root, tmp_p
     assert [(r.VSL_IMO_NO, r.VOYAGE, r.BIZ_STAGE_NO, r.BIZ_TIME) for r in found] == [
         ("9000001", "1W", "D3.3m", dt.datetime(2026, 3, 1, 3))]
     assert ms.relation.current(before_batch=0).where("BL_NO = 'NEWBILL'").count() == 0
+    assert sorted(os.listdir(f"{tmp_path}/out/cargo_relation/snapshot")) == ["batch=0", "batch=1"]
+
+
+def test_snapshots_change_no_state(spark, tmp_path):
+    key, columns = ["k"], ["k", "v"]
+    tables = [LatestTable(spark, f"{tmp_path}/{n}", key, columns, spark.createDataFrame([(0, "old"), (1, "old")], "k int, v string"))
+              for n in range(2)]
+    for batch in range(4):
+        for table in tables:
+            table.append(batch, spark.createDataFrame([(batch, f"b{batch}"), (9, f"b{batch}")], "k int, v string"))
+        if batch % 2:
+            tables[1].compact(batch)
+            tables[1].compact(batch)
+    assert tables[1].current().count() == 5
+    for before in (0, 1, 2, 3, None):
+        plain, short = (sorted(map(tuple, table.current(before).collect())) for table in tables)
+        assert plain == short
 
 
 def test_left_join_changelog_final_state(spark, data_root):
