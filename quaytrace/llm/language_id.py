@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import sys
 import unicodedata
 from functools import lru_cache, partial
@@ -30,8 +31,8 @@ def _letters() -> np.ndarray:
     return np.array([unicodedata.category(chr(c))[0] == "L" for c in range(sys.maxunicode + 1)])
 
 
-def _automaton(text: np.ndarray, symbols: int) -> np.ndarray:
-    """Transitions of the suffix automaton of ``text``: next state by state and symbol, 0 for none."""
+def _automaton(text: np.ndarray) -> list[dict[int, int]]:
+    """Transitions of the suffix automaton of ``text``: for each state, the next one by symbol."""
     follow: list[dict[int, int]] = [{}]
     link, length, last = [-1], [0], 0
     for symbol in text.tolist():
@@ -57,19 +58,40 @@ def _automaton(text: np.ndarray, symbols: int) -> np.ndarray:
                     follow[at][symbol] = copy
                     at = link[at]
         last = state
-    table = np.zeros((len(follow), symbols), np.int32)
+    return follow
+
+
+def _packed(follow: list[dict[int, int]], symbols: int) -> tuple[np.ndarray, np.ndarray]:
+    """All transitions in one row of cells, and the place of each state in it.
+
+    A state's transition by a symbol lies that many cells after its place. States share the
+    cells, so each holds its state's place in the upper half beside the next state's place.
+    States with many transitions choose first; half of the cells stay free, so a draw soon fits.
+    """
+    room = 2 * sum(map(len, follow)) + len(follow) + 1
+    draw, places, taken = random.Random(0), np.zeros(len(follow), np.int64), set()
+    owners = [-1] * (room + symbols)
+    for state in sorted(range(len(follow)), key=lambda s: -len(follow[s])):
+        place = draw.randrange(room)
+        while place in taken or any(owners[place + symbol] >= 0 for symbol in follow[state]):
+            place = draw.randrange(room)
+        taken.add(place)
+        places[state] = place
+        for symbol in follow[state]:
+            owners[place + symbol] = place
+    cells = np.full(len(owners), -1, np.int64)
     for state, row in enumerate(follow):
-        table[state, list(row)] = list(row.values())
-    return table
+        at = places[state]
+        cells[at + np.array(list(row), np.int64)] = (at << 32) + places[list(row.values())]
+    return cells, places
 
 
 class CrossParser:
     """Cuts texts into the fewest pieces that occur in each language's sample.
 
-    All automata lie in one table. An entry is the place of the next state's
-    row. Where a piece cannot be extended, the entry is negative and holds the
-    state that the next piece has after its first symbol, so one look-up per
-    symbol both walks on and counts the pieces.
+    Only transitions that exist are stored, so memory grows with the samples, not
+    with the alphabet. Where a piece cannot be extended, the walk goes on in the
+    state that the next piece has after its first symbol.
     """
 
     def __init__(self, samples: dict[str, str]):
@@ -81,17 +103,14 @@ class CrossParser:
         # 0 is anything between words, then the letters seen, then all others.
         self.symbols = np.where(letters, len(known) + 1, 0).astype(np.uint16)
         self.symbols[known] = np.arange(1, len(known) + 1)
-        width, tables, self.roots, at = len(known) + 3, [], [], 1  # the last column stands still
-        self.still = width - 1
+        self.still = len(known) + 2  # fills up short stretches
+        self.automata = []
         for language in self.languages:
-            table = _automaton(self._joined(self.symbols[codes[language]]), width).astype(np.int64)
-            fresh = np.where(table[0] > 0, table[0], 0)
-            places = np.where(table > 0, (table + at) * width, -(fresh + at) * width)
-            places[:, self.still] = (np.arange(len(table)) + at) * width
-            tables.append(places)
-            self.roots.append(at * width)
-            at += len(table)
-        self.table = np.concatenate([np.zeros((1, width), np.int64), *tables]).astype(np.int32).ravel()
+            follow = _automaton(self._joined(self.symbols[codes[language]]))
+            cells, places = _packed(follow, self.still)
+            fresh = np.full(self.still, places[0])
+            fresh[list(follow[0])] = places[list(follow[0].values())]
+            self.automata.append((cells, places[0], fresh))
         self.sizes = np.array([max(2, len(codes[k])) for k in self.languages])
 
     @staticmethod
@@ -120,14 +139,15 @@ class CrossParser:
         steps, used = np.ascontiguousarray(grid[order].T), used[order]
         active = np.searchsorted(-used, -np.arange(STRETCH), "left")  # rows longer than each step
         pieces = np.ones((len(self.languages), len(order)), np.int32)
-        for language, root in enumerate(self.roots):
-            state, count = np.full(len(order), root, np.int32), pieces[language]
+        for count, (cells, root, fresh) in zip(pieces, self.automata):
+            state = np.full(len(order), root)
             for step, n in zip(steps, active):
                 if not n:
                     break
-                place = self.table[state[:n] + step[:n]]
-                count[:n] += place < 0
-                np.abs(place, out=state[:n])
+                cell = cells[state[:n] + step[:n]]
+                goes_on = cell >> 32 == state[:n]
+                count[:n] += ~goes_on
+                state[:n] = np.where(goes_on, cell & 0xFFFFFFFF, fresh[step[:n]])
         totals = np.zeros((len(self.languages), len(rows)))
         for language in range(len(self.languages)):
             totals[language] = np.bincount(owner[order], pieces[language], len(rows))
