@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 
+from quaytrace.operators.decode import RECEIPT_SCHEMA, parse_object
 from quaytrace.plans import audit, customs, decoding, terminal
 
 TS = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -103,3 +104,10 @@ def test_replay_round_trip(spark, base):
     assert back.select("v.*").exceptAll(original).count() == 0
     assert original.exceptAll(back.select("v.*")).count() == 0
     assert '"destination":null' in audit.message_replay(spark, base).first().value
+
+
+def test_a_payload_is_parsed_once(spark):
+    env = spark.createDataFrame([('{"Head":{"MessageType":"MT5101"}}',), ("[1]",)], "parseData string")
+    rows = parse_object(env, RECEIPT_SCHEMA).where("p.Head.MessageType = 'MT5101' and p.Response is null")
+    assert rows.count() == 1
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("from_json(") == 1
