@@ -17,7 +17,7 @@ import tokenizers
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytrace.llm.staging import extended
+from quaytrace.llm.staging import extended, in_batches
 from quaytrace.sources.tables import read_table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -30,7 +30,7 @@ _FAST_WORDS = re.compile(rf"[^\W_{_NUMBERS}]+|'(?:[stmd]|re|ve|ll)|[{_NUMBERS}]|
 _STATED_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 # Rows that are handed on together.
 ROWS = 500
-# Encoded words that a task remembers before it starts afresh.
+# Encoded words, and pairs of tokens, that a task remembers before it starts afresh.
 _REMEMBERED = 250_000
 
 
@@ -103,7 +103,9 @@ class Tokenizer:
         pattern = spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.word_pattern = _FAST_WORDS if pattern == _STATED_WORDS else regex.compile(
             pattern.replace(r"\s", r"\p{White_Space}"))
-        self.library, self.byte_of = tokenizers.Tokenizer.from_str(definition), byte_of
+        # The library only normalises and splits texts, which takes no second copy of the vocabulary.
+        rules = spec | {"added_tokens": [], "model": {"type": "BPE", "vocab": {}, "merges": []}}
+        self.library, self.byte_of = tokenizers.Tokenizer.from_str(json.dumps(rules)), byte_of
 
         # Decoding writes the tokens as the vocabulary has them, with a space between.
         names = {i: t for t, i in [*model["vocab"].items(), *special.items()]}
@@ -133,6 +135,8 @@ class Tokenizer:
                 a, undone = a_end, a_rank
             else:
                 b, undone = b_start, b_rank + 1
+        if len(self.compatible) >= _REMEMBERED:
+            self.compatible.clear()
         self.compatible[left, right] = meets
         return meets
 
@@ -235,7 +239,7 @@ def encoded(docs: DataFrame, vocabulary: str, text: str = "text", into: str = "t
     docs = docs.drop(into)
     run = partial(_mapped, definition=_definition(docs.sparkSession, vocabulary), source=text, target=into,
                   method="encode", kind=pa.binary())
-    return docs.mapInArrow(run, extended(docs, **{into: "binary"}))
+    return in_batches(docs).mapInArrow(run, extended(docs, **{into: "binary"}))
 
 
 def decoded(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -243,7 +247,7 @@ def decoded(docs: DataFrame, vocabulary: str, ids: str = "token_ids", into: str
     docs = docs.drop(into)
     run = partial(_mapped, definition=_definition(docs.sparkSession, vocabulary), source=ids, target=into,
                   method="decode", kind=pa.string())
-    return docs.mapInArrow(run, extended(docs, **{into: "string"}))
+    return in_batches(docs).mapInArrow(run, extended(docs, **{into: "string"}))
 
 
 def default_vocabulary() -> str:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quaytrace.llm.staging import extended, free_names, staged
+from quaytrace.llm.staging import extended, free_names, in_batches, staged
 from quaytrace.llm.textgrams import slices
 from quaytrace.sources.tables import read_table
 
@@ -224,8 +224,8 @@ def identified(docs: DataFrame, samples: dict[str, str], into: str = "lang_pred"
     """
     parser = docs.sparkSession.sparkContext.broadcast(CrossParser(samples))
     docs = docs.drop(into, score)
-    return docs.mapInArrow(partial(_identify, parser=parser, into=into, score=score),
-                           extended(docs, **{into: "string", score: "double"}))
+    return in_batches(docs).mapInArrow(partial(_identify, parser=parser, into=into, score=score),
+                                       extended(docs, **{into: "string", score: "double"}))
 
 
 def held_out(parts: int, part: int) -> Column:

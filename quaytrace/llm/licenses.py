@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from quaytrace.llm.staging import in_batches
 from quaytrace.llm.textgrams import ALPHANUMERIC, gram_hashes, slices, words
 from quaytrace.sources.tables import read_table
 
@@ -108,7 +109,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
     spark, kind = docs.sparkSession, dict(docs.dtypes)["doc_id"]
     templates = spark.createDataFrame(
         _template_rows(), "gram long, template int, place int, phrase boolean, label string, size int")
-    grams = docs.select("doc_id", "text").mapInArrow(
+    grams = in_batches(docs).select("doc_id", "text").mapInArrow(
         _rolling, f"row long, doc_id {kind}, n_words long, at long, gram long")
     votes = grams.join(F.broadcast(templates), "gram", "left").where("at < 0 or template is not null")
     lines = votes.repartition("row").groupBy("row", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(

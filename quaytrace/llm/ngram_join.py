@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quaytrace.llm.components import connected_components
-from quaytrace.llm.staging import keyed, small, staged
+from quaytrace.llm.staging import in_batches, keyed, small, staged
 from quaytrace.llm.textgrams import gram_hashes, mix, slices, words
 from quaytrace.sources.tables import read_table
 
@@ -211,7 +211,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80, key: list[str
     rows, key = (docs, key) if key else keyed(docs, stored)
     types = dict(rows.dtypes)
     orders, keys = filter_shape(percent)
-    marks = staged(rows.select(*key, "doc_id", "text").mapInArrow(
+    marks = staged(in_batches(rows).select(*key, "doc_id", "text").mapInArrow(
         partial(_marks, k=k, orders=orders, keys=keys),
         ", ".join(f"`{c}` {types[c]}" for c in [*key, "doc_id"]) + ", grams long, digest long, check long, bands array<long>",
     ).withColumn("id", F.monotonically_increasing_id()))
@@ -274,7 +274,7 @@ def similar_counts(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     are compared, so no link is missed, also within a group.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    rows = staged(docs.select(F.col("doc_id").alias("id"), "text").mapInArrow(
+    rows = staged(in_batches(docs).select(F.col("doc_id").alias("id"), "text").mapInArrow(
         partial(_sets, k=k), f"id {kind}, set binary").select(F.col("id").alias("doc_id"), "set", F.sha2("set", 256).alias("digest")))
     sets = staged(rows.where("length(set) > 0").groupBy("digest").agg(F.first("set").alias("set"), F.count("*").alias("n")).withColumn(
         "id", F.monotonically_increasing_id()))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quaytrace.llm.labelled import labelled_sample, lottery
 from quaytrace.llm.language_id import held_out
-from quaytrace.llm.staging import extended
+from quaytrace.llm.staging import extended, in_batches
 from quaytrace.llm.textgrams import buffers, mix, slices, words
 from quaytrace.sources.tables import read_table
 
@@ -123,7 +123,7 @@ def scored(docs: DataFrame, model, into: str = "score") -> DataFrame:
     """
     docs = docs.drop(into)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(partial(_scored, model=shared, into=into), extended(docs, **{into: "double"}))
+    return in_batches(docs).mapInArrow(partial(_scored, model=shared, into=into), extended(docs, **{into: "double"}))
 
 
 def train_quality(docs: DataFrame, labels: DataFrame, documents: int = TRAINING_DOCUMENTS) -> Embeddings:

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-# Texts are worked on in slices of about this many bytes to bound memory.
-SLICE_BYTES = 2 << 20
+# Texts reach Python and are worked on about this many bytes at a time to bound memory.
+SLICE_BYTES = 1 << 20
 
 _BASE = np.uint64(0x5851F42D4C957F2D)
 _BASE_INVERSE = np.uint64(pow(0x5851F42D4C957F2D, -1, 1 << 64))
