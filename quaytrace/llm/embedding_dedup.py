Compare small buckets of vectors together (op8_embedding_dedup)

Symptom: Grouping near-duplicate embeddings took 17,358 task seconds per input GB, nearly all in Python (16,151).
Evidence: One stage took 339 of the task seconds on 51,282 vectors. It built pandas frames and ran a dozen array calls for every bucket, and most buckets hold two or three vectors.
Fix: Buckets of equal size go through the same array operations together, at most two blocks of vectors at a time, read straight from Arrow. Only codes of earlier tables are sent along, and only vectors with links leave the stage.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 869 -> 279 s, shuffle 0.88 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 52 -> 3 s, peak JVM execution memory of a task 109 -> 71 MB; at 6 GB of input CPU 8009 -> 1015 s, shuffle 11.97 -> 7.85 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.15 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 0.6 GB of input CPU 719 -> 330 s, shuffle 0.74 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -8,6 +8,8 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,54 +49,67 @@ def _codes(frames: Iterator[pd.DataFrame], bits: int, tables: int) -> Iterator[p
 
 
 def _components(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id reachable inside one square of links."""
+    """Smallest id reachable inside each square of links."""
     label = ids.copy()
     while True:
-        least = np.minimum(label, np.where(linked, label, np.iinfo(np.int64).max).min(axis=1))
+        least = np.minimum(label, np.where(linked, label[:, None, :], np.iinfo(np.int64).max).min(axis=2))
         if (least == label).all():
             return label
         label = least
 
 
-def _compare(rows: pd.DataFrame, table: int, split: bool, threshold: float) -> pd.DataFrame:
-    """Links inside one bucket, or between two blocks of it."""
-    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
-    unit = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
-    unit /= np.abs(unit).max(axis=1, keepdims=True)
-    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-    linked = unit @ unit.T >= threshold
-    np.fill_diagonal(linked, False)
+def _compare(batch: pa.RecordBatch, rows: np.ndarray, split: bool, threshold: float) -> pa.RecordBatch:
+    """Links inside buckets of one size, or between two blocks of each; ``rows`` has a bucket's row numbers in every line."""
+    taken = batch.take(pa.array(rows.ravel()))
+
+    def column(name: str) -> np.ndarray:
+        values = taken.column(name)
+        return (values.flatten() if pa.types.is_list(values.type) else values).to_numpy().reshape(*rows.shape, -1)
+
+    ids, copies = column("id")[:, :, 0], column("copies")
+    unit = column("embedding").astype(np.float64)
+    unit /= np.abs(unit).max(axis=2, keepdims=True)
+    unit /= np.linalg.norm(unit, axis=2, keepdims=True)
+    linked = unit @ unit.transpose(0, 2, 1) >= threshold
+    linked &= ~np.eye(rows.shape[1], dtype=bool)
     component = _components(linked, ids)
+    near = linked.any(axis=2)
     counted = linked
     if split:  # links inside a block are counted where the block meets itself
-        block = rows["block"].to_numpy()
-        counted = linked & (block[:, None] != block[None, :])
-    if table:  # and those of an earlier table there
-        codes = np.stack(rows["codes"].to_numpy())
-        for earlier in range(table):
-            counted = counted & (codes[:, None, earlier] != codes[None, :, earlier])
-    return pd.DataFrame({"id": ids, "links": counted @ copies, "component": component})
+        block = column("block")
+        counted = counted & (block != block.transpose(0, 2, 1))
+    for code in np.moveaxis(column("earlier"), 2, 0):  # and those of an earlier table there
+        counted = counted & (code[:, :, None] != code[:, None, :])
+    return pa.RecordBatch.from_pydict({"id": ids[near], "links": (counted @ copies)[:, :, 0][near], "component": component[near]})
 
 
-def _buckets(frames: Iterator[pd.DataFrame], threshold: float) -> Iterator[pd.DataFrame]:
+def _buckets(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """Compare within each group of rows; rows come sorted by group, which may go on in the next batch."""
-    group = ["hash", "low", "high"]
     rest = None
-    for frame in frames:
-        frame = frame if rest is None else pd.concat([rest, frame], ignore_index=True)
-        marks = frame[group].to_numpy()
-        starts = np.flatnonzero(np.concatenate([[True], (marks[1:] != marks[:-1]).any(axis=1)]))
-        yield from _groups(frame, starts[:-1], starts[1:], threshold)
-        rest = frame.iloc[starts[-1]:]
+    for batch in batches:
+        batch = batch if rest is None else pa.concat_batches([rest, batch])
+        marks = np.stack([batch.column(c).to_numpy() for c in ("hash", "low", "high")])
+        starts = np.flatnonzero(np.concatenate([[True], (marks[:, 1:] != marks[:, :-1]).any(axis=0)]))
+        yield from _groups(batch, starts, threshold)
+        rest = batch.slice(starts[-1])
     if rest is not None:
-        yield from _groups(rest, [0], [len(rest)], threshold)
+        yield from _groups(rest, np.array([0, len(rest)]), threshold)
 
 
-def _groups(frame: pd.DataFrame, starts, ends, threshold: float) -> Iterator[pd.DataFrame]:
-    for a, b in zip(starts, ends):
-        if b - a > 1:
-            rows = frame.iloc[a:b]
-            yield _compare(rows, rows["table"].iloc[0], rows["low"].iloc[0] != rows["high"].iloc[0], threshold)
+def _groups(batch: pa.RecordBatch, bounds: np.ndarray, threshold: float) -> Iterator[pa.RecordBatch]:
+    """Compare within the groups between ``bounds``, many of the same shape at once, as most hold only a few vectors."""
+    starts, first = bounds[:-1], batch.take(pa.array(bounds[:-1]))
+    low, high = (first.column(c).to_numpy() for c in ("low", "high"))
+    lengths = [pc.list_value_length(first.column(c)).to_numpy() for c in ("embedding", "earlier")]
+    shapes = np.stack([np.diff(bounds), low != high, *lengths], axis=1)
+    for shape in np.unique(shapes[shapes[:, 0] > 1], axis=0):
+        size, split = shape[:2]
+        alike = starts[(shapes == shape).all(axis=1)]
+        most = max(1, 2 * BLOCK // size)  # no more vectors than two blocks have
+        for i in range(0, len(alike), most):
+            found = _compare(batch, alike[i:i + most, None] + np.arange(size), bool(split), threshold)
+            if len(found):
+                yield found
 
 
 def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -108,8 +123,8 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     Equal vectors are first reduced to one that carries their number. Signs
     against random hyperplanes give each vector a bucket in every table. Inside
     a bucket, exact cosines count the links that no earlier table has shown and
-    connect the vectors, so what leaves a bucket is a row for each vector, not
-    for each pair. A bucket beyond ``BLOCK`` vectors is dealt out as pairs of
+    connect the vectors, so what leaves a bucket is a row for each vector with
+    links, not for each pair. Small buckets of equal size are compared together. A bucket beyond ``BLOCK`` vectors is dealt out as pairs of
     blocks, each compared by a task of its own.
 
     Returns ``vec_id, n_links, component_id, kept``.
@@ -135,8 +150,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
             "block", F.pmod(F.xxhash64("id"), blocks).cast("int")).withColumn(
             "other", F.explode(F.sequence(F.lit(0), blocks - 1))).withColumns(
             {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    found = staged(dealt.select("hash", "low", "high", "block", "table", "id", "copies", "embedding", "codes").repartition(
-        "hash", "low", "high").sortWithinPartitions("hash", "low", "high").mapInPandas(
+    earlier = F.slice("codes", F.lit(1), F.col("table")).alias("earlier")
+    found = staged(dealt.select("hash", "low", "high", "block", "table", "id", "copies", "embedding", earlier).repartition(
+        "hash", "low", "high").sortWithinPartitions("table", "hash", "low", "high").mapInArrow(
         partial(_buckets, threshold=threshold), "id long, links long, component long"))
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
