Look up payload paths instead of spelling each one out (payload_field_profile)

Symptom: Profiling the fields of all messages took 1,375 task seconds per input GB, 1,184 of them in Python.
Evidence: The stage that walks the payloads took 44 task seconds on 441,200 messages. Timed alone, parsing was a tenth of that work; the rest joined path texts and updated a dictionary of counts for every single value, and called Python code for every number and object.
Fix: Every path keeps its counts and the paths below it by member name, so its text is put together once a batch. Numbers and objects are built by the parser's own types.
Effect: at 1 GB of input CPU 873 -> 425 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 49 -> 20 s, peak JVM execution memory of a task 277 -> 277 MB; at 6 GB of input CPU 3903 -> 1770 s, shuffle 5.64 -> 5.64 GB, spill 0.00 -> 0.00 GB, read 2.12 -> 2.12 GB, longest task 42 -> 18 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 749 -> 459 s, shuffle 0.94 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 44 -> 22 s, peak JVM execution memory of a task 277 -> 277 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from functools import reduce
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,50 +14,80 @@ from quaytrace.sources.envelope import CHANGE_FEED, ENVELOPE_COLUMNS, dedupe_env
 from quaytrace.sources.tables import Tables
 
 COUNTS = ["messages", "nulls", "strings", "numbers", "booleans", "objects", "arrays"]
-_KIND = {type(None): "nulls", str: "strings", float: "numbers", bool: "booleans", dict: "objects", list: "arrays"}
+_KINDS = [type(None), str, float, bool, tuple, list]  # as in COUNTS, from nulls on
 
 
 def _refuse(constant: str):
     raise ValueError(f"{constant} is not JSON")
 
 
-def _number(_: str) -> float:
-    return 0.0
+# Strict JSON: objects as tuples of their members, so that repeated names are seen, and every number as a float, however long it is.
+_parsed = json.JSONDecoder(parse_int=float, parse_constant=_refuse, object_pairs_hook=tuple).decode
 
 
-def _values(text: str):
-    """Path and value of everything below the root of a JSON document; nothing if it isn't strict JSON."""
-    try:
-        root = json.loads(text, parse_int=_number, parse_float=_number, parse_constant=_refuse,
-                          object_pairs_hook=lambda pairs: dict(reversed(pairs)))  # the first of repeated names stays
-    except (ValueError, RecursionError):
-        return
-    waiting = [("", root)]
+class _Path:
+    """What the messages of one type have at a path."""
+
+    __slots__ = ("name", "below", "kinds", "messages", "latest", "max_length")
+
+    def __init__(self, name: str):
+        self.name = name
+        self.below: dict[str | None, _Path] = {}  # by member name, None for elements of an array
+        self.kinds = dict.fromkeys(_KINDS, 0)
+        self.messages, self.latest, self.max_length = 0, None, None
+
+
+def _below(paths: dict[str, _Path], above: _Path, member: str | None) -> _Path:
+    """The path of a member or of the elements of ``above``; different ways to one name lead to the same path."""
+    name = f"{above.name}[]" if member is None else f"{above.name}.{member}" if above.name else member
+    above.below[member] = path = paths.setdefault(name, _Path(name))
+    return path
+
+
+def _count(root: tuple | list, number: int, paths: dict[str, _Path]) -> None:
+    """Add everything below the root of message ``number`` to ``paths``."""
+    waiting = [(paths[""], root)]
     while waiting:
-        path, value = waiting.pop()
-        if isinstance(value, dict):
-            below = [(f"{path}.{name}" if path else name, v) for name, v in value.items()]
+        above, value = waiting.pop()
+        if type(value) is tuple:
+            members = dict(value)
+            if len(members) < len(value):
+                members = dict(reversed(value))  # the first of repeated names stays
+            members = members.items()
         else:
-            below = [(f"{path}[]", v) for v in value] if isinstance(value, list) else []
-        yield from below
-        waiting += below
+            members = zip(repeat(None), value)
+        known = above.below
+        for member, v in members:
+            path = known.get(member) or _below(paths, above, member)
+            kind = type(v)
+            path.kinds[kind] += 1
+            if path.latest != number:
+                path.latest = number
+                path.messages += 1
+            if kind is str:
+                if path.max_length is None or len(v) > path.max_length:
+                    path.max_length = len(v)
+            elif kind is tuple or kind is list:
+                waiting.append((path, v))
 
 
 def _counted(batches):
     for batch in batches:
-        found: dict[tuple[str, str], dict] = {}
-        for kind, text in zip(batch.column("message_type").to_pylist(), batch.column("parseData").to_pylist()):
-            seen = set()
-            for path, value in _values(text):
-                row = found.setdefault((kind, path), dict.fromkeys(COUNTS, 0) | {"max_length": None})
-                row[_KIND[type(value)]] += 1
-                row["messages"] += path not in seen
-                seen.add(path)
-                if isinstance(value, str):
-                    row["max_length"] = max(row["max_length"] or 0, len(value))
-        rows = [{"message_type": kind, "path": path.encode("utf-8", "replace").decode()} | row for (kind, path), row in found.items()]
-        yield pa.RecordBatch.from_pylist(rows, pa.schema(
-            [("message_type", pa.string()), ("path", pa.string()), *((c, pa.int64()) for c in [*COUNTS, "max_length"])]))
+        types: dict[str | None, dict[str, _Path]] = {}
+        for number, (message_type, text) in enumerate(zip(batch.column("message_type").to_pylist(), batch.column("parseData").to_pylist())):
+            try:
+                root = _parsed(text)
+            except (ValueError, RecursionError):
+                continue
+            if isinstance(root, (tuple, list)):
+                _count(root, number, types.setdefault(message_type, {"": _Path("")}))
+        found = [(message_type, path) for message_type, paths in types.items() for path in paths.values() if path.messages]
+        yield pa.RecordBatch.from_arrays([
+            pa.array([message_type for message_type, _ in found], pa.string()),
+            pa.array([path.name.encode("utf-8", "replace").decode() for _, path in found], pa.string()),
+            pa.array([path.messages for _, path in found], pa.int64()),
+            *[pa.array([path.kinds[kind] for _, path in found], pa.int64()) for kind in _KINDS],
+            pa.array([path.max_length for _, path in found], pa.int64())], ["message_type", "path", *COUNTS, "max_length"])
 
 
 def field_profile(envelopes: DataFrame) -> DataFrame:
