Number the rows of ordinary groups in one shuffle (shipment_history)

Symptom: Building shipment time lines from 0.02 GB of tables wrote 78 MB of shuffle data and read 99 MB.
Evidence: The joined rows moved three times to be numbered: into sorted ranges, into windows by group and range, and into a join with the sizes of the ranges, whose null-safe keys differ from those of the windows. Drawing the range bounds also read the join's input once more.
Fix: A short count finds groups of more than 100,000 rows. All others are numbered by one window over their group. Only large groups are still shared out by ranges, and their few range sizes are broadcast: at most one row for each range and each large group.
Effect: at 1 GB of input CPU 395 -> 267 s, shuffle 0.83 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 913 -> 649 s, shuffle 5.03 -> 2.88 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 369 MB; with hot keys, at 1 GB of input CPU 330 -> 338 s, shuffle 0.83 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 113 -> 113 MB.

@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quaytrace.session import ensure_checkpoint_dir
 
+# Rows that a group may have to be numbered by one task. They fill less than a usual shuffle partition.
+LARGE = 100_000
+
 
 def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], number: str, previous: dict[str, str] | None = None) -> DataFrame:
     """``rows`` with a ``number`` from 1 in each ``group``, by ``order``.
@@ -16,12 +21,33 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], number
     ``previous`` names columns (new: old) that take a value of the row before,
     null for the first; ``old`` must be the first column of ``order`` and not null.
 
-    A window over the group would put a group with a third of all rows into one
-    task. Here rows are dealt out in sorted ranges, numbered within their range, and moved on by
-    what the ranges before hold of their group.
+    Rows move once, to a window over their group. It would put a group with a third of all
+    rows into one task, so groups of more than ``LARGE`` rows are shared out among tasks.
     """
     ensure_checkpoint_dir(rows.sparkSession)
     previous = previous or {}
+    rows = rows.checkpoint()
+    large = rows.groupBy(*[F.col(c).alias(f"_of_{c}") for c in group]).agg(F.count("*").alias("_size")).where(
+        F.col("_size") > LARGE).checkpoint()
+    if large.isEmpty():
+        return _in_one_task(rows, group, order, number, previous)
+    large = F.broadcast(large)  # at most one row for every LARGE rows
+    return _in_one_task(rows.join(large, _same(group), "left_anti"), group, order, number, previous).unionByName(
+        _in_ranges(rows.join(large, _same(group), "left_semi"), group, order, number, previous))
+
+
+def _same(group: Sequence[str]) -> Column:
+    return reduce(and_, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in group])
+
+
+def _in_one_task(rows: DataFrame, group: Sequence[str], order: Sequence[str], number: str, previous: dict[str, str]) -> DataFrame:
+    whole = Window.partitionBy(*group).orderBy(*order)
+    return rows.select("*", F.row_number().over(whole).cast("long").alias(number),
+                       *[F.lag(old).over(whole).alias(new) for new, old in previous.items()])
+
+
+def _in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], number: str, previous: dict[str, str]) -> DataFrame:
+    """Rows of large groups, dealt out in sorted ranges, numbered within their range, and moved on by what the ranges before hold of their group."""
     ranges = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy(*group).orderBy("_range")
     sizes = ranges.groupBy(*group, "_range").agg(
@@ -29,11 +55,10 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], number
     sizes = sizes.select(*[F.col(c).alias(f"_of_{c}") for c in group], F.col("_range").alias("_of_range"),
                          (F.sum("_size").over(before) - F.col("_size")).alias("_before"),
                          *[F.lag(f"_last_{new}").over(before).alias(f"_last_{new}") for new in previous])
-    same = F.col("_range") == F.col("_of_range")
-    for c in group:
-        same &= F.col(c).eqNullSafe(F.col(f"_of_{c}"))
     inside = Window.partitionBy(*group, "_range").orderBy(*order)
+    # Large groups are few, and so are their parts: one for each range, and one more for each group.
     found = ranges.withColumn(number, F.row_number().over(inside)).withColumns(
-        {new: F.lag(old).over(inside) for new, old in previous.items()}).join(sizes, same)
+        {new: F.lag(old).over(inside) for new, old in previous.items()}).join(
+        F.broadcast(sizes), _same(group) & (F.col("_range") == F.col("_of_range")))
     return found.select(*rows.columns, (F.col(number) + F.col("_before")).alias(number),
                         *[F.coalesce(new, f"_last_{new}").alias(new) for new in previous])

@@ -6,6 +6,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from quaytrace.operators import numbering
 from quaytrace.operators.numbering import numbered
 from quaytrace.plans import changefeed, checks
 from quaytrace.sources.tables import ENVELOPE_SCHEMA, Tables
@@ -67,7 +68,9 @@ def test_shipment_time_line(spark, tables):
         ("M1", 1): None, ("M1", 2): 3.0, ("M1", 3): 0.0, ("M2", 1): None}
 
 
-def test_numbers_of_a_group_with_most_rows(spark):
+@pytest.mark.parametrize("large", [500, 100_000])
+def test_numbers_of_a_group_with_most_rows(spark, monkeypatch, large):
+    monkeypatch.setattr(numbering, "LARGE", large)
     rows = spark.range(3000).select(F.when(F.col("id") < 2000, "large").otherwise(F.concat(F.lit("g"), F.col("id") % 7)).alias("g"),
                                     (F.col("id") * 7919 % 3001).alias("t"))
     found = numbered(rows, ["g"], ["t"], "n", {"p": "t"}).collect()
@@ -80,6 +83,27 @@ def test_numbers_of_a_group_with_most_rows(spark):
     assert numbered(rows.limit(0), ["g"], ["t"], "n").count() == 0
 
 
+@pytest.mark.parametrize("large", [3, 60, 100_000])
+def test_numbers_whatever_the_size_of_groups(spark, monkeypatch, large):
+    monkeypatch.setattr(numbering, "LARGE", large)
+    rows = spark.range(1500).select(F.when(F.col("id") % 3 > 0, F.lit("a")).alias("g"), F.nullif(F.col("id") % 40, F.lit(7)).alias("h"),
+                                    (F.col("id") * 7919 % 400).alias("t"), F.col("id").cast("string").alias("u"))
+    rows = rows.where("h is null or h < 20 or id < 100").unionAll(rows.where("id = 5"))
+    found = numbered(rows, ["g", "h"], ["t", "u"], "n", {"p": "t"})
+    want, last = [], {}
+    for r in sorted(rows.collect(), key=lambda r: (r.t, r.u)):
+        n, p = last.get((r.g, r.h), (0, None))
+        last[r.g, r.h] = n + 1, r.t
+        want.append((*r, n + 1, p))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(want, key=str)
+    assert [t for _, t in found.dtypes] == ["string", "bigint", "bigint", "string", "bigint", "bigint"]
+
+
+def test_rows_move_once_to_be_numbered(spark):
+    found = numbered(spark.range(100).selectExpr("id % 9 as g", "id as t"), ["g"], ["t"], "n", {"p": "t"})
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1
+
+
 def test_follow_up(spark, odd, tables):
     def message(number, biz, hour, **head):
         code = {"Response": {"ResponseType": {"Code": head.pop("code", None)}}}
