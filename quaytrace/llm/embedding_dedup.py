Size hash tables by the largest set of vectors that are compared (op8_embedding_dedup)

Symptom: Grouping near-duplicate embeddings wrote 304 MB of shuffle data for 0.02 GB of vectors.
Evidence: Every vector is sent once for each hash table. The number of tables followed the count of all vectors, 25 for 51,282, though only vectors of equal label and length are compared and those already have buckets of their own.
Fix: Code length and number of tables now follow the largest set of equal label and length. The chance to miss a pair at the threshold stays at one in a million.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 869 -> 279 s, shuffle 0.88 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 52 -> 3 s, peak JVM execution memory of a task 109 -> 71 MB; at 6 GB of input CPU 8009 -> 1015 s, shuffle 11.97 -> 7.85 GB, spill 0.00 -> 0.00 GB, read 2.23 -> 2.15 GB, longest task 44 -> 20 s, peak JVM execution memory of a task 168 -> 134 MB; with hot keys, at 0.6 GB of input CPU 719 -> 330 s, shuffle 0.74 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 40 -> 6 s, peak JVM execution memory of a task 105 -> 71 MB.

@@ -24,7 +24,7 @@ BLOCK = 1024
 
 
 def table_shape(vectors: int, threshold: float) -> tuple[int, int]:
-    """Hyperplanes of each table and number of tables, for so many vectors.
+    """Hyperplanes of each table and number of tables, for so many vectors that are compared with each other.
 
     More vectors get longer codes, so that buckets stay small, and more tables,
     so that pairs at the threshold still meet.
@@ -135,7 +135,9 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.98) -> DataFrame:
     rows = rows.withColumn("valid", F.coalesce(valid, F.lit(False)))
     same = ["label", "embedding"]
     distinct = staged(rows.where("valid").groupBy(*same).agg(F.min("id").alias("id"), F.count("*").alias("copies")))
-    bits, tables = table_shape(distinct.count(), threshold)
+    # Other labels and lengths have buckets of their own, so the largest set that is compared decides.
+    largest = distinct.groupBy("label", F.size("embedding")).count().agg(F.max("count")).first()[0]
+    bits, tables = table_shape(largest or 0, threshold)
     coded = staged(distinct.mapInPandas(partial(_codes, bits=bits, tables=tables),
                                         ", ".join(f"{c} {t}" for c, t in distinct.dtypes) + ", codes array<bigint>"))
     placed = coded.select("*", F.posexplode("codes").alias("table", "code")).withColumn(
